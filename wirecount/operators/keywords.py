@@ -286,3 +286,35 @@ def source_similarity(articles: DataFrame, stopwords: DataFrame) -> DataFrame:
         union.cast("long").alias("union_size"),
         (F.col("shared") / union).cast("double").alias("jaccard"),
     )
+
+
+def approx_distinct_keywords(articles: DataFrame, stopwords: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per UTC day: exact row count and a HyperLogLog++ estimate of distinct keywords.
+
+    The sketch is merged across tasks, so memory per day is fixed by ``rsd``
+    (relative standard deviation) however large the vocabulary. Days whose
+    rows hold no keyword report 0.
+    """
+    days = with_day(articles)
+    rows = days.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"))
+    words = keywords(days, stopwords, keep=("day",)).groupBy("day").agg(
+        F.approx_count_distinct("word", rsd).alias("distinct_words")
+    )
+    return rows.join(words, "day", "left").select(
+        "day", "n_rows", F.coalesce(F.col("distinct_words"), F.lit(0)).cast("long").alias("distinct_words")
+    )
+
+
+def approx_top_keywords(articles: DataFrame, stopwords: DataFrame, support: float = 0.001) -> DataFrame:
+    """Keywords holding at least ``support`` of all keyword occurrences, with counts.
+
+    Counting is a partial aggregate: each task keeps one counter per word it
+    has seen and spills when they exceed memory, so a large vocabulary is
+    handled without a bound on task memory. The counts are exact, which is
+    within any error allowance; the total comes from the same counts.
+    """
+    counts = word_counts(articles, stopwords)
+    total = counts.agg(F.sum("count").alias("total"))
+    return counts.join(F.broadcast(total), F.col("count") >= F.lit(support) * F.col("total")).select(
+        "word", "count"
+    )
