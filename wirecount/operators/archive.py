@@ -174,6 +174,10 @@ def cross_source_stories(articles: DataFrame, min_sources: int = 2) -> DataFrame
 # Story table: one row per story, merged file by file.
 
 STORY_COLUMNS = [*ARTICLE_FIELDS, "sightings", "files", "first_file", "last_file"]
+STORY_SCHEMA = (
+    "source string, title string, url string, ts timestamp, sightings bigint, files bigint, "
+    "first_file string, last_file string"
+)
 
 
 def story_rows(articles: DataFrame) -> DataFrame:

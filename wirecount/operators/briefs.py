@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from .keywords import _by_count_then_word, top_k, top_k_per_group, word_counts
+from .keywords import (
+    _by_count_then_word,
+    daily_word_counts,
+    keywords,
+    top_k,
+    top_k_per_group,
+    with_day,
+    word_counts,
+)
 
 # Keywords passed to a brief, named in an offline digest, and needed for one.
 LIST_SIZE = 15
@@ -154,3 +162,81 @@ def top_keyword_list(articles: DataFrame, stopwords: DataFrame, pool: int = 20,
     """One row: the first ``n`` of the ``pool`` most frequent keywords."""
     head = keyword_lists(word_counts(articles, stopwords), [], pool)
     return head.select(F.slice("keywords", 1, n).alias("keywords"))
+
+
+def group_keyword_lists(groups: DataFrame, counts: DataFrame, group: list[str], n: int = LIST_SIZE) -> DataFrame:
+    """Keyword lists for every row of ``groups``; a group without keywords gets ``[]``.
+
+    ``groups`` holds the distinct group keys (sources, days); both sides hold
+    one row per group, so the outer join is small next to the counting.
+    """
+    lists = keyword_lists(counts, group, n)
+    return groups.join(lists, group, "left").select(
+        *group, F.coalesce(F.col("keywords"), F.array().cast("array<string>")).alias("keywords")
+    )
+
+
+def source_keyword_counts(articles: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Keyword counts per non-null source."""
+    kw = keywords(articles.where(F.col("source").isNotNull()), stopwords, keep=("source",))
+    return kw.groupBy("source", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def briefs_per_source(articles: DataFrame, stopwords: DataFrame, n: int = LIST_SIZE) -> DataFrame:
+    """An offline brief for every non-null source from its own top keywords."""
+    sources = articles.where(F.col("source").isNotNull()).select("source").distinct()
+    lists = group_keyword_lists(sources, source_keyword_counts(articles, stopwords), ["source"], n)
+    return offline_briefs(lists).select("source", "keywords", "status", "named", "brief")
+
+
+def briefs_per_day(articles: DataFrame, stopwords: DataFrame, n: int = LIST_SIZE) -> DataFrame:
+    """An offline brief for every UTC day with timed rows."""
+    days = with_day(articles).select("day").distinct()
+    lists = group_keyword_lists(days, daily_word_counts(articles, stopwords), ["day"], n)
+    return offline_briefs(lists).select("day", "keywords", "status", "named", "brief")
+
+
+def brief_gate(articles: DataFrame, stopwords: DataFrame, n: int = LIST_SIZE) -> DataFrame:
+    """Per non-null source: distinct keywords (at most ``n``) and whether a brief can be made."""
+    sources = articles.where(F.col("source").isNotNull()).select("source").distinct()
+    distinct_words = (
+        source_keyword_counts(articles, stopwords).groupBy("source").agg(F.count(F.lit(1)).alias("n_words"))
+    )
+    n_kw = F.least(F.coalesce(F.col("n_words"), F.lit(0)), F.lit(n)).cast("int")
+    return sources.join(distinct_words, "source", "left").select(
+        "source",
+        n_kw.alias("n_keywords"),
+        F.when(n_kw >= MIN_KEYWORDS, F.lit("ready")).otherwise(F.lit("waiting")).alias("status"),
+    )
+
+
+def offline_brief_per_source(articles: DataFrame, stopwords: DataFrame, n: int = LIST_SIZE) -> DataFrame:
+    """The offline digest of each source that has at least one keyword."""
+    lists = keyword_lists(source_keyword_counts(articles, stopwords), ["source"], n)
+    return lists.select(
+        "source",
+        named_keywords(F.col("keywords")).alias("named"),
+        offline_text(F.col("keywords")).alias("brief"),
+    )
+
+
+def brief_prompt(articles: DataFrame, stopwords: DataFrame, n: int = LIST_SIZE) -> DataFrame:
+    """One row: the global top keywords as text and the generator prompt naming them."""
+    lists = top_keyword_list(articles, stopwords, n, n)
+    return lists.select(
+        F.array_join("keywords", ", ").alias("keywords_text"), prompt_text(F.col("keywords")).alias("prompt")
+    )
+
+
+def keyword_list(articles: DataFrame, stopwords: DataFrame, n: int = LIST_SIZE) -> DataFrame:
+    """One row: the ``n`` most frequent keywords in rank order and their number."""
+    lists = top_keyword_list(articles, stopwords, n, n)
+    return lists.select("keywords", F.size("keywords").cast("int").alias("n"))
+
+
+def dashboard_brief(
+    articles: DataFrame, stopwords: DataFrame, generator: Generator | None = None, pool: int = 20
+) -> DataFrame:
+    """The dashboard's brief: the first 15 of the 20 top keywords, then a brief for them."""
+    lists = top_keyword_list(articles, stopwords, pool, LIST_SIZE)
+    return keyword_briefs(lists, generator).select("keywords", "status", "named", "brief")
