@@ -16,50 +16,6 @@ from .keywords import top_k
 
 HOUR = "1 hour"
 
-SOURCE_COUNTS_SQL = """
-SELECT source, count(*) AS count FROM articles GROUP BY source
-"""
-
-HOURLY_SERIES_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY hour) AS INTEGER) AS rank, hour, count
-FROM (SELECT date_trunc('hour', ts) AS hour, count(*) AS count
-      FROM articles WHERE ts IS NOT NULL GROUP BY 1)
-"""
-
-SOURCE_RANKING_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY count DESC, source ASC NULLS LAST) AS INTEGER) AS rank,
-       source, count
-FROM (SELECT source, count(*) AS count FROM articles GROUP BY source)
-"""
-
-SOURCE_HOURLY_VOLUME_SQL = """
-SELECT source, date_trunc('hour', ts) AS hour, count(*) AS count
-FROM articles WHERE ts IS NOT NULL GROUP BY 1, 2
-"""
-
-DAILY_SOURCE_VOLUME_SQL = """
-SELECT day, source, count, count / sum(count) OVER (PARTITION BY day) AS share
-FROM (SELECT CAST(ts AS DATE) AS day, source, count(*) AS count
-      FROM articles WHERE ts IS NOT NULL GROUP BY 1, 2)
-"""
-
-BUSIEST_HOURS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY count DESC, hour) AS INTEGER) AS rank, hour, count
-FROM (SELECT date_trunc('hour', ts) AS hour, count(*) AS count
-      FROM articles WHERE ts IS NOT NULL GROUP BY 1)
-QUALIFY rank <= 10
-"""
-
-HOURLY_SERIES_FILLED_SQL = """
-WITH h AS (SELECT date_trunc('hour', ts) AS hour, count(*) AS count
-           FROM articles WHERE ts IS NOT NULL GROUP BY 1),
-     r AS (SELECT min(hour) AS lo, max(hour) AS hi FROM h)
-SELECT g.hour, coalesce(h.count, 0) AS count
-FROM r, (SELECT unnest(generate_series(r.lo, r.hi, INTERVAL 1 HOUR)) AS hour FROM r) g
-LEFT JOIN h ON h.hour = g.hour
-"""
-
-
 def source_counts(articles: DataFrame) -> DataFrame:
     """Rows per source, null source included as its own group."""
     return articles.groupBy("source").agg(F.count(F.lit(1)).alias("count"))
