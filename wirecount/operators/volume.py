@@ -97,3 +97,39 @@ def daily_source_volume(articles: DataFrame) -> DataFrame:
     )
     day_total = F.sum("count").over(Window.partitionBy("day"))
     return counts.select("day", "source", "count", (F.col("count") / day_total).cast("double").alias("share"))
+
+
+def file_watermarks(articles: DataFrame, delay_us: int = 3 * HOUR_US) -> DataFrame:
+    """The watermark in force for each landed file when files are read one per trigger.
+
+    Files are taken in ``file_name`` order; the watermark for a file is the
+    largest non-null ts of all earlier files minus ``delay_us`` (null for
+    the first file, or while no earlier file has a time). The running
+    maximum is a window over one row per file, not per article.
+    """
+    per_file = articles.groupBy("file_name").agg(F.max("ts").alias("file_max"))
+    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    return per_file.select(
+        "file_name",
+        (F.unix_micros(F.max("file_max").over(earlier)) - F.lit(delay_us)).alias("watermark_us"),
+    )
+
+
+def late_arrivals(articles: DataFrame, delay_us: int = 3 * HOUR_US) -> DataFrame:
+    """Per hourly window: rows the watermark would drop, and all timed rows.
+
+    A timed row is late when its window's end is at or before the watermark
+    in force for its file. The file watermarks meet the rows in an equi join
+    on file_name; both totals are then one grouped count per hour.
+    """
+    marks = file_watermarks(articles, delay_us)
+    timed = articles.where(F.col("ts").isNotNull()).select("file_name", "ts")
+    hour = hour_start(F.col("ts"))
+    window_end_us = F.unix_micros(hour) + F.lit(HOUR_US)
+    flagged = timed.join(marks, "file_name").select(
+        hour.alias("hour"), F.coalesce(window_end_us <= F.col("watermark_us"), F.lit(False)).alias("late")
+    )
+    counts = flagged.groupBy("hour").agg(
+        F.count(F.when(F.col("late"), True)).alias("late"), F.count(F.lit(1)).alias("total")
+    )
+    return counts.where(F.col("late") > 0)

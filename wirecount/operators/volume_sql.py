@@ -50,3 +50,16 @@ WITH h AS (SELECT date_trunc('hour', timezone('UTC', ts)) AS hour, count(*) AS c
            FROM h HAVING count(*) > 0)
 SELECT g.hour, coalesce(h.count, 0) AS count FROM g LEFT JOIN h ON h.hour = g.hour
 """
+
+LATE_ARRIVALS_SQL = """
+WITH f AS (SELECT file_name, max(ts) AS file_max FROM articles GROUP BY file_name),
+w AS (SELECT file_name,
+             max(file_max) OVER (ORDER BY file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 3 HOUR AS wm
+      FROM f),
+r AS (SELECT date_trunc('hour', timezone('UTC', a.ts)) AS hour,
+             coalesce(timezone('UTC', date_trunc('hour', a.ts) + INTERVAL 1 HOUR) <= timezone('UTC', w.wm), false) AS late
+      FROM articles a JOIN w USING (file_name) WHERE a.ts IS NOT NULL)
+SELECT hour, count(*) FILTER (WHERE late) AS late, count(*) AS total
+FROM r GROUP BY hour HAVING count(*) FILTER (WHERE late) > 0
+"""

@@ -44,3 +44,7 @@ def source_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_source_volume(spark: SparkSession, folder: str) -> DataFrame:
     return volume.daily_source_volume(_articles(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.late_arrivals(_articles(spark, folder)).select("hour", "late", "total")

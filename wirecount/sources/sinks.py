@@ -45,21 +45,25 @@ def poll_lines(articles: DataFrame) -> DataFrame:
     )
 
 
-def write_landed_files(lines: DataFrame, folder: str) -> None:
+def write_landed_files(lines: DataFrame, folder: str, replace: bool = False) -> None:
     """Write one text file per ``file_name`` under ``folder``, lines in line order.
 
     Files land as ``folder/file_name=<name>/part-*.txt``; the partition
     column carries the file name to readers. A name without lines gets no
     file. Rows of one file go to one task, which sorts them by line number.
+    With ``replace`` a name written again replaces its earlier file.
     """
-    (
+    writer = (
         lines.repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
-        .write.mode("append")
-        .partitionBy("file_name")
-        .text(folder)
+        .write.partitionBy("file_name")
     )
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.text(folder)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
