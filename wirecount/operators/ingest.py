@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_feed_date
 from ..functions.text import strip_ws
 from ..functions.timeparts import floor_second, iso_z
-from ..sources.feeds import PER_FEED_LIMIT, feed_entries, fetch_status
+from ..sources.feeds import PER_FEED_LIMIT, feed_entries, fetch_status, kept_entry_counts
 
 
 def per_feed_limit(payloads: DataFrame, n: int = PER_FEED_LIMIT) -> DataFrame:
@@ -77,52 +77,37 @@ def merge_feeds(payload_articles: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def _articles_per_payload(payloads: DataFrame, n: int) -> DataFrame:
-    return (
-        ingest_articles(payloads, n)
-        .groupBy("payload_id")
-        .agg(
-            F.count(F.lit(1)).alias("articles"),
-            F.count(F.when(F.col("url") == "", True)).alias("no_link"),
-        )
-    )
-
-
 def poll_counts(payloads: DataFrame, n: int = PER_FEED_LIMIT) -> DataFrame:
     """Per poll: fetches, failed fetches and articles produced (0 if none).
 
-    Article counts are aggregated per payload before they meet the fetch
-    rows, so the join is one-to-one on payload_id and both sides stay
-    partitioned by it.
+    Each fetch's article count is a per-row expression over its document,
+    so the report is one aggregation over fetch rows, with no explode and
+    no join.
     """
-    per_payload = _articles_per_payload(payloads, n)
-    fetches = payloads.select("payload_id", "poll_id", "error")
-    return (
-        fetches.join(per_payload, "payload_id", "left")
-        .groupBy("poll_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_feeds"),
-            F.count("error").alias("n_failed"),
-            F.coalesce(F.sum("articles"), F.lit(0)).cast("long").alias("n_articles"),
-        )
+    n_articles, _ = kept_entry_counts(F.col("body"), n)
+    return payloads.select("poll_id", "error", n_articles.alias("articles")).groupBy("poll_id").agg(
+        F.count(F.lit(1)).alias("n_feeds"),
+        F.count("error").alias("n_failed"),
+        F.sum("articles").cast("long").alias("n_articles"),
     )
 
 
 def feed_health(feeds: DataFrame, payloads: DataFrame, n: int = PER_FEED_LIMIT) -> DataFrame:
-    """Per registered feed: fetches, failures, unreadable documents, articles, last good fetch."""
-    status = fetch_status(payloads).select("payload_id", "source", "fetched_at", "status")
-    per_payload = _articles_per_payload(payloads, n)
-    per_source = (
-        status.join(per_payload, "payload_id", "left")
-        .groupBy("source")
-        .agg(
-            F.count(F.lit(1)).alias("fetches"),
-            F.count(F.when(F.col("status") == "failed", True)).alias("failed"),
-            F.count(F.when(F.col("status") == "unreadable", True)).alias("unreadable"),
-            F.coalesce(F.sum("articles"), F.lit(0)).cast("long").alias("articles"),
-            F.coalesce(F.sum("no_link"), F.lit(0)).cast("long").alias("no_link"),
-            F.max(F.when(F.col("status") == "readable", F.col("fetched_at"))).alias("last_ok"),
-        )
+    """Per registered feed: fetches, failures, unreadable documents, articles, last good fetch.
+
+    Status and article counts are per-row expressions of each fetch, so the
+    fetches are read and parsed once and aggregated by source; the result
+    meets the feed registry (one row per feed) in a final small join.
+    """
+    n_articles, n_no_link = kept_entry_counts(F.col("body"), n)
+    status = fetch_status(payloads.select("*", n_articles.alias("articles"), n_no_link.alias("no_link")), extra=("articles", "no_link"))
+    per_source = status.groupBy("source").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count(F.when(F.col("status") == "failed", True)).alias("failed"),
+        F.count(F.when(F.col("status") == "unreadable", True)).alias("unreadable"),
+        F.sum("articles").cast("long").alias("articles"),
+        F.sum("no_link").cast("long").alias("no_link"),
+        F.max(F.when(F.col("status") == "readable", F.col("fetched_at"))).alias("last_ok"),
     )
     zero = F.lit(0).cast("long")
     return feeds.join(per_source, "source", "left").select(
@@ -137,25 +122,28 @@ def new_items_per_poll(payloads: DataFrame, n: int = PER_FEED_LIMIT) -> DataFram
     """Per fetched document: articles, and how many are new to the feed.
 
     An item is new when its (title, url) pair appears in no article of an
-    earlier poll of the same source. The first poll that carried each pair is
-    a plain ``min`` per (source, title, url); a document's new items are the
-    pairs whose first poll is its own poll. That is one aggregation and one
-    join on (source, title, url), with no ordered scan over a feed's history.
+    earlier poll of the same source. Articles are first counted per
+    (fetch, title, url), which parses each document once; the three uses
+    below share that aggregate's shuffle. The first poll of each pair is a
+    ``min`` per (source, title, url), and a document's new items are the
+    pairs whose first poll is its own: one aggregation and one equi join,
+    with no ordered scan over a feed's history.
     """
-    arts = ingest_articles(payloads, n).select("payload_id", "poll_id", "source", "title", "url")
+    arts = ingest_articles(payloads, n).groupBy("payload_id", "poll_id", "source", "title", "url").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     first_poll = arts.groupBy("source", "title", "url").agg(F.min("poll_id").alias("first_poll"))
-    pairs = arts.select("payload_id", "poll_id", "source", "title", "url").distinct()
     new_pairs = (
-        pairs.join(first_poll, ["source", "title", "url"])
+        arts.join(first_poll, ["source", "title", "url"])
         .where(F.col("poll_id") == F.col("first_poll"))
         .groupBy("payload_id")
         .agg(F.count(F.lit(1)).alias("n_new"))
     )
-    totals = arts.groupBy("payload_id", "poll_id", "source").agg(F.count(F.lit(1)).alias("n_articles"))
+    totals = arts.groupBy("payload_id", "poll_id", "source").agg(F.sum("n").alias("n_articles"))
     return totals.join(new_pairs, "payload_id", "left").select(
         "payload_id",
         "poll_id",
         "source",
-        "n_articles",
+        F.col("n_articles").cast("long").alias("n_articles"),
         F.coalesce(F.col("n_new"), F.lit(0)).cast("long").alias("n_new"),
     )

@@ -20,7 +20,7 @@ ENTRY_COLUMNS = ["payload_id", "poll_id", "source", "fetched_at", "pos", "title"
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return tables.payloads(spark, folder)
+    return tables.spread(tables.payloads(spark, folder))
 
 
 def feed_parse(spark: SparkSession, folder: str) -> DataFrame:

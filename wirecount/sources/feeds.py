@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import strip_ws
 from ..functions.xmltext import complete_elements, entry_link, first_child_text
 
 # Columns of a fetch that travel with each of its entries.
@@ -83,7 +84,7 @@ def is_malformed(body: Column) -> Column:
     return F.when(body.isNotNull(), parsed["_corrupt_record"].isNotNull())
 
 
-def fetch_status(payloads: DataFrame) -> DataFrame:
+def fetch_status(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Classify each fetch as ``failed``, ``unreadable`` or ``readable``.
 
     ``failed``: an error was recorded or no body arrived. ``unreadable``: the
@@ -103,5 +104,24 @@ def fetch_status(payloads: DataFrame) -> DataFrame:
         malformed.alias("malformed"),
         F.when(F.col("body").isNull(), F.lit(0)).otherwise(n_entries).cast("int").alias("n_entries"),
         status.alias("status"),
+        *extra,
     )
 
+
+
+def _kept(element: Column) -> Column:
+    """True for an entry whose title survives stripping: present and not blank."""
+    title = first_child_text(element, "title")
+    return F.coalesce(strip_ws(title) != "", F.lit(False))
+
+
+def kept_entry_counts(body: Column, limit: int = PER_FEED_LIMIT) -> tuple[Column, Column]:
+    """Articles a document yields under the ingest rules, and how many lack a link.
+
+    Computed per row from the capped element array, with no explode and no
+    shuffle, so per-feed and per-poll reports aggregate one row per fetch.
+    """
+    kept = F.filter(feed_elements(body, limit), _kept)
+    n = F.coalesce(F.size(kept), F.lit(0)).cast("long")
+    no_link = F.coalesce(F.size(F.filter(kept, lambda e: entry_link(e).isNull())), F.lit(0)).cast("long")
+    return n, no_link

@@ -89,3 +89,17 @@ def feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_lines")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows that are costly to process over at least the default parallelism.
+
+    Feed documents are parsed with many regular expressions per row, and a
+    small fetch table can sit in one Parquet row group, which Spark reads as
+    one task. Such input is repartitioned round-robin; input that already
+    has enough partitions is left alone, so large tables are not shuffled.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.ingest import ingest_articles
 from ..sources import sinks
 from ..sources.feeds import fetch_status
+from ..sources.tables import spread
 
 
 class IngestSink:
@@ -30,6 +31,7 @@ class IngestSink:
 
     def write_batch(self, payloads: DataFrame, batch_id: int) -> None:
         spark = payloads.sparkSession
+        payloads = spread(payloads)
         tag = F.lit(batch_id).cast("long").alias("batch_id")
         staged = self.paths["articles"]
         articles = ingest_articles(payloads).select("*", tag)
