@@ -83,12 +83,16 @@ def publish(
     return _start(writer, available_now)
 
 
-def read_published(spark: SparkSession, sql: str, empty_schema: str) -> DataFrame:
+def read_published(spark: SparkSession, sql: str, empty_schema: str, names: tuple[str, ...] = ()) -> DataFrame:
     """Run ``sql`` over published tables; a table not published yet reads as empty.
 
-    Only a missing table or view is turned into an empty result with
-    ``empty_schema``; every other error is raised.
+    ``names`` are the published tables the statement reads; while any of
+    them is missing the result is empty with ``empty_schema``. A missing
+    table not listed is still treated the same way; every other error is
+    raised.
     """
+    if any(not spark.catalog.tableExists(name) for name in names):
+        return spark.createDataFrame([], empty_schema)
     try:
         return spark.sql(sql)
     except AnalysisException as err:
