@@ -40,6 +40,7 @@ CASES = {
     "story_sightings": (archive_jobs.story_sightings, archive_sql.STORY_SIGHTINGS_SQL),
     "compact_archive": (archive_jobs.compact_archive, archive_sql.COMPACT_ARCHIVE_SQL),
     "landed_duplicates": (archive_jobs.landed_duplicates, archive_sql.LANDED_DUPLICATES_SQL),
+    "cross_source_stories": (archive_jobs.cross_source_stories, archive_sql.CROSS_SOURCE_STORIES_SQL),
 }
 
 

@@ -56,3 +56,25 @@ SELECT file_name, line_no, CAST(min(line_no) OVER (PARTITION BY file_name, line)
 FROM landed_lines WHERE line <> ''
 QUALIFY line_no <> first_line_no
 """
+
+# Unicode white space (Java's White_Space set) plus U+001C..U+001F.
+_WS = r"[\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
+
+CROSS_SOURCE_STORIES_SQL = (
+    r"""
+WITH h AS (
+  SELECT trim(regexp_replace(lower(replace(title, chr(304), 'i' || chr(775))), '"""
+    + _WS
+    + r"""+', ' ', 'g')) AS headline,
+         source, ts
+  FROM articles
+  WHERE source IS NOT NULL AND title IS NOT NULL
+    AND regexp_replace(title, '"""
+    + _WS
+    + r"""+', '', 'g') <> ''
+)
+SELECT headline, count(DISTINCT source) AS n_sources, count(*) AS sightings,
+       timezone('UTC', min(ts)) AS first_ts, list_sort(list_distinct(list(source))) AS sources
+FROM h GROUP BY headline HAVING count(DISTINCT source) >= 2
+"""
+)
