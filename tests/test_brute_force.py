@@ -141,3 +141,14 @@ def test_brief_tables_agree_with_keyword_counts(spark, folder):
         assert gate[s].status == ("ready" if ready else "waiting")
         if ready:
             assert per_source[s].named == ", ".join(top[:8]) and per_source[s].named in per_source[s].brief
+
+
+@pytest.mark.parametrize("first_candidates", [1, 3, 50])
+def test_cooccurrence_pruning_is_exact(spark, folder, first_candidates):
+    from compare import diff, duck_rows, spark_rows
+    from wirecount.operators import keyword_sql
+
+    arts, stop = tables.articles(spark, folder), tables.stopwords(spark, folder)
+    got = spark_rows(keywords.keyword_cooccurrence(arts, stop, first_candidates=first_candidates))
+    want = duck_rows(duck(folder), keyword_sql.KEYWORD_COOCCURRENCE_SQL)
+    assert got == want, diff(got, want)

@@ -227,28 +227,57 @@ def keyword_sets(articles: DataFrame, stopwords: DataFrame, keep: tuple[str, ...
     return kw.groupBy("row_id", *keep).agg(F.array_sort(F.collect_set("word")).alias("words"))
 
 
-def keyword_cooccurrence(articles: DataFrame, stopwords: DataFrame, k: int = 100) -> DataFrame:
-    """The keyword pairs found together in the most headlines.
-
-    Each headline's distinct keywords are sorted, so every unordered pair is
-    produced once per headline with ``word_a < word_b``; pair counts are then
-    a partial aggregate. The pairs of one headline are bounded by its length.
-    """
-    sets = keyword_sets(articles, stopwords)
-    n = F.size("words")
-    pairs = F.flatten(
+def _pairs_of_sorted(words: Column) -> Column:
+    """Every (a, b) with a before b from a sorted array of distinct words."""
+    n = F.size(words)
+    return F.flatten(
         F.transform(
             F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
             lambda i: F.transform(
                 F.sequence(i + 1, F.greatest(n, i + 1)),
-                lambda j: F.struct(F.element_at("words", i).alias("a"), F.element_at("words", j).alias("b")),
+                lambda j: F.struct(F.element_at(words, i).alias("a"), F.element_at(words, j).alias("b")),
             ),
         )
     )
-    exploded = sets.where(n >= 2).select(F.explode(pairs).alias("p"))
-    counts = exploded.groupBy(F.col("p.a").alias("word_a"), F.col("p.b").alias("word_b")).agg(
+
+
+def _pair_counts(occurrences: DataFrame) -> DataFrame:
+    """Rows per keyword pair, from (row_id, word) rows with distinct words per row."""
+    sets = occurrences.groupBy("row_id").agg(F.array_sort(F.collect_list("word")).alias("words"))
+    exploded = sets.where(F.size("words") >= 2).select(F.explode(_pairs_of_sorted(F.col("words"))).alias("p"))
+    return exploded.groupBy(F.col("p.a").alias("word_a"), F.col("p.b").alias("word_b")).agg(
         F.count(F.lit(1)).alias("titles")
     )
+
+
+def keyword_cooccurrence(
+    articles: DataFrame, stopwords: DataFrame, k: int = 100, first_candidates: int = 1000
+) -> DataFrame:
+    """The keyword pairs found together in the most headlines, exactly.
+
+    A pair cannot appear in more headlines than either of its words, so
+    pairs are only formed among words whose headline count reaches a
+    threshold ``t``. Once at least ``k`` such pairs reach ``t`` themselves,
+    every pair left out (one word below ``t``) counts less than the k-th
+    pair, and the top ``k`` is exact. ``t`` starts at the headline count of
+    the ``first_candidates``-th most common keyword and drops by a factor of
+    four until that holds (at ``t = 1`` every pair is formed). Long-tail
+    words, the bulk of a large vocabulary, thus never enter a pair, and a
+    long headline contributes pairs only among its frequent words.
+    """
+    ided = articles.where(F.col("title").isNotNull()).select(
+        "title", F.monotonically_increasing_id().alias("row_id")
+    )
+    occurrences = keywords(ided, stopwords, keep=("row_id",)).distinct()
+    doc_freq = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    start = doc_freq.orderBy(F.col("df").desc()).limit(first_candidates).agg(F.min("df")).first()[0]
+    t = max(int(start or 1), 1)
+    while True:
+        heavy = broadcast_if_small(doc_freq.where(F.col("df") >= t).select("word"))
+        counts = _pair_counts(occurrences.join(heavy, "word", "left_semi"))
+        if t == 1 or counts.where(F.col("titles") >= t).limit(k).count() >= k:
+            break
+        t = max(1, t // 4)
     order = [F.col("titles").desc(), F.col("word_a").asc(), F.col("word_b").asc()]
     return top_k(counts, k, order).select("rank", "word_a", "word_b", "titles")
 
