@@ -152,3 +152,16 @@ def test_cooccurrence_pruning_is_exact(spark, folder, first_candidates):
     got = spark_rows(keywords.keyword_cooccurrence(arts, stop, first_candidates=first_candidates))
     want = duck_rows(duck(folder), keyword_sql.KEYWORD_COOCCURRENCE_SQL)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("prefix_len", [1, 9, 40])
+def test_late_arrivals_any_grouping(spark, folder, prefix_len):
+    from compare import diff, duck_rows, spark_rows
+    from wirecount.operators import volume, volume_sql
+
+    got = spark_rows(volume.late_arrivals(tables.articles(spark, folder)).select("hour", "late", "total"))
+    marks = volume.file_watermarks(tables.articles(spark, folder), prefix_len=prefix_len)
+    plain = volume.file_watermarks(tables.articles(spark, folder), prefix_len=1000)
+    assert marks.exceptAll(plain).count() == 0 and plain.exceptAll(marks).count() == 0
+    want = duck_rows(duck(folder), volume_sql.LATE_ARRIVALS_SQL)
+    assert got == want, diff(got, want)

@@ -107,6 +107,15 @@ def with_day(articles: DataFrame) -> DataFrame:
     return articles.where(F.col("ts").isNotNull()).withColumn("day", utc_day(F.col("ts")))
 
 
+def earliest_day(articles: DataFrame):
+    """The earliest UTC day with a timed row, as a Python date (None if none).
+
+    One scalar aggregate; comparing against it as a literal keeps the
+    callers' plans free of joins against a one-row table.
+    """
+    return with_day(articles).agg(F.min("day")).first()[0]
+
+
 def daily_word_counts(articles: DataFrame, stopwords: DataFrame) -> DataFrame:
     kw = keywords(with_day(articles), stopwords, keep=("day",))
     return kw.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
@@ -132,7 +141,7 @@ def keyword_trends(articles: DataFrame, stopwords: DataFrame, k: int = 10) -> Da
     the day-over-day comparison needs one shuffle by word instead of a self
     join; a word's window holds one row per day it occurs.
     """
-    first_day = with_day(articles).agg(F.min("day").alias("first_day"))
+    first_day = earliest_day(articles)
     counts = daily_word_counts(articles, stopwords)
     w = Window.partitionBy("word").orderBy("day")
     prev_day = F.lag("day").over(w)
@@ -149,8 +158,7 @@ def keyword_trends(articles: DataFrame, stopwords: DataFrame, k: int = 10) -> Da
         )
         .withColumn("rise", F.col("today") - F.col("yesterday"))
         .where(F.col("rise") > 0)
-        .join(F.broadcast(first_day), F.col("day") > F.col("first_day"))
-        .drop("first_day")
+        .where(F.col("day") > F.lit(first_day).cast("date"))
     )
     order = [F.col("rise").desc(), F.col("word").asc()]
     return top_k_per_group(rises, ["day"], k, order).select(
@@ -166,7 +174,7 @@ def keyword_spikes(
     The base is a range window over each word's day numbers (the ``days``
     calendar days before), with absent days counting zero.
     """
-    first_day = with_day(articles).agg(F.min("day").alias("first_day"))
+    first_day = earliest_day(articles)
     counts = daily_word_counts(articles, stopwords).withColumn(
         "day_no", F.unix_date(F.col("day"))
     )
@@ -174,7 +182,7 @@ def keyword_spikes(
     base = (F.coalesce(F.sum("count").over(w), F.lit(0)) / F.lit(float(days))).alias("base")
     with_base = counts.select("day", "word", "count", base)
     spikes = (
-        with_base.join(F.broadcast(first_day), F.date_sub(F.col("day"), days) >= F.col("first_day"))
+        with_base.where(F.date_sub(F.col("day"), days) >= F.lit(first_day).cast("date"))
         .where((F.col("count") >= min_count) & (F.col("count") >= F.lit(factor) * F.col("base")))
         .select(
             "day",
@@ -343,7 +351,7 @@ def approx_top_keywords(articles: DataFrame, stopwords: DataFrame, support: floa
     within any error allowance; the total comes from the same counts.
     """
     counts = word_counts(articles, stopwords)
-    total = counts.agg(F.sum("count").alias("total"))
-    return counts.join(F.broadcast(total), F.col("count") >= F.lit(support) * F.col("total")).select(
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(F.col("count") >= F.lit(support * total)).select(
         "word", "count"
     )

@@ -99,19 +99,33 @@ def daily_source_volume(articles: DataFrame) -> DataFrame:
     return counts.select("day", "source", "count", (F.col("count") / day_total).cast("double").alias("share"))
 
 
-def file_watermarks(articles: DataFrame, delay_us: int = 3 * HOUR_US) -> DataFrame:
+def file_watermarks(articles: DataFrame, delay_us: int = 3 * HOUR_US, prefix_len: int = 10) -> DataFrame:
     """The watermark in force for each landed file when files are read one per trigger.
 
     Files are taken in ``file_name`` order; the watermark for a file is the
     largest non-null ts of all earlier files minus ``delay_us`` (null for
-    the first file, or while no earlier file has a time). The running
-    maximum is a window over one row per file, not per article.
+    the first file, or while no earlier file has a time).
+
+    The running maximum is computed in two levels so no task holds every
+    file: files are grouped by the first ``prefix_len`` characters of their
+    name (for ``feed-<ms>.jsonl`` names, about a day of landings), a running
+    maximum over the groups (one row each) gives what came before a group,
+    and a window partitioned by group gives what came before a file inside
+    it. Grouping by a fixed-length prefix keeps name order: a file in an
+    earlier group always sorts before a file in a later one.
     """
-    per_file = articles.groupBy("file_name").agg(F.max("ts").alias("file_max"))
-    earlier = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    return per_file.select(
-        "file_name",
-        (F.unix_micros(F.max("file_max").over(earlier)) - F.lit(delay_us)).alias("watermark_us"),
+    per_file = articles.groupBy("file_name").agg(F.max("ts").alias("file_max")).withColumn(
+        "grp", F.substring("file_name", 1, prefix_len)
+    )
+    per_group = per_file.groupBy("grp").agg(F.max("file_max").alias("grp_max"))
+    before_group = per_group.select(
+        "grp",
+        F.max("grp_max").over(Window.orderBy("grp").rowsBetween(Window.unboundedPreceding, -1)).alias("before_grp"),
+    )
+    in_group = Window.partitionBy("grp").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_max = F.greatest(F.col("before_grp"), F.max("file_max").over(in_group))
+    return per_file.join(before_group, "grp").select(
+        "file_name", (F.unix_micros(earlier_max) - F.lit(delay_us)).alias("watermark_us")
     )
 
 
