@@ -16,6 +16,23 @@ RECOMMENDED_CONF = {
 }
 
 
+# State store for streaming aggregates: RocksDB keeps state off the JVM heap,
+# so a large keyword vocabulary does not grow executor memory. The provider is
+# fixed by a query's first checkpoint, so it is set before any query starts.
+STREAM_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def configure_streams(spark: SparkSession) -> SparkSession:
+    """Apply :data:`STREAM_CONF` for new streaming queries (not for ones resuming old checkpoints)."""
+    configure(spark)
+    for key, value in STREAM_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the library expects to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
