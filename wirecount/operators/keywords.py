@@ -276,13 +276,15 @@ def keyword_cooccurrence(
     ided = articles.where(F.col("title").isNotNull()).select(
         "title", F.monotonically_increasing_id().alias("row_id")
     )
-    occurrences = keywords(ided, stopwords, keep=("row_id",)).distinct()
-    doc_freq = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    # Each round reads these two tables again, so they are written once to
+    # the checkpoint folder; that also fixes the row ids for every round.
+    occurrences = keywords(ided, stopwords, keep=("row_id",)).distinct().checkpoint()
+    doc_freq = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("df")).checkpoint()
     start = doc_freq.orderBy(F.col("df").desc()).limit(first_candidates).agg(F.min("df")).first()[0]
     t = max(int(start or 1), 1)
     while True:
         heavy = broadcast_if_small(doc_freq.where(F.col("df") >= t).select("word"))
-        counts = _pair_counts(occurrences.join(heavy, "word", "left_semi"))
+        counts = _pair_counts(occurrences.join(heavy, "word", "left_semi")).checkpoint()
         if t == 1 or counts.where(F.col("titles") >= t).limit(k).count() >= k:
             break
         t = max(1, t // 4)
