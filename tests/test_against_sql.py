@@ -41,6 +41,7 @@ CASES = {
     "compact_archive": (archive_jobs.compact_archive, archive_sql.COMPACT_ARCHIVE_SQL),
     "landed_duplicates": (archive_jobs.landed_duplicates, archive_sql.LANDED_DUPLICATES_SQL),
     "cross_source_stories": (archive_jobs.cross_source_stories, archive_sql.CROSS_SOURCE_STORIES_SQL),
+    "source_lead": (archive_jobs.source_lead, archive_sql.SOURCE_LEAD_SQL),
 }
 
 

@@ -170,6 +170,58 @@ def cross_source_stories(articles: DataFrame, min_sources: int = 2) -> DataFrame
     )
 
 
+def source_lead(articles: DataFrame) -> DataFrame:
+    """Per source: how often it carried a shared headline first, and by how much.
+
+    A shared headline is one seen under at least two sources with a time
+    (headlines match as in :func:`cross_source_stories`). Each source's
+    first sighting of it is a min per (headline, source); the leader is the
+    source with the earliest first sighting (ties by source), and its lead is
+    the gap to the next source's first sighting, in seconds. Only
+    aggregates and equi joins on headline are used: a headline holds at most
+    one row per source at every step, so a story carried everywhere costs no
+    more than the feed registry.
+
+    Columns: source, shared (shared headlines it carried), led (those it
+    carried first), led_share, avg_lead_s (mean lead when first, to the
+    millisecond; null if never first).
+    """
+    timed = articles.where(
+        F.col("source").isNotNull()
+        & F.col("title").isNotNull()
+        & (strip_ws(F.col("title")) != "")
+        & F.col("ts").isNotNull()
+    ).select(headline_key(F.col("title")).alias("headline"), "source", "ts")
+    per_source = timed.groupBy("headline", "source").agg(F.min("ts").alias("first_ts"))
+    heads = (
+        per_source.groupBy("headline")
+        .agg(F.count(F.lit(1)).alias("n_sources"), F.min(F.struct("first_ts", "source")).alias("lead"))
+        .where(F.col("n_sources") >= 2)
+        .select("headline", F.col("lead.source").alias("leader"), F.col("lead.first_ts").alias("lead_ts"))
+    )
+    runner_up = (
+        per_source.join(heads, "headline")
+        .where(F.col("source") != F.col("leader"))
+        .groupBy("headline", "leader", "lead_ts")
+        .agg(F.min("first_ts").alias("next_ts"))
+    )
+    gap = (F.unix_micros("next_ts") - F.unix_micros("lead_ts")) / F.lit(1e6)
+    led = runner_up.groupBy(F.col("leader").alias("source")).agg(
+        F.count(F.lit(1)).alias("led"), F.avg(gap).alias("avg_lead_s")
+    )
+    shared = per_source.join(heads.select("headline"), "headline", "left_semi").groupBy("source").agg(
+        F.count(F.lit(1)).alias("shared")
+    )
+    n_led = F.coalesce(F.col("led"), F.lit(0)).cast("long")
+    return shared.join(led, "source", "left").select(
+        "source",
+        "shared",
+        n_led.alias("led"),
+        (n_led / F.col("shared")).cast("double").alias("led_share"),
+        F.round("avg_lead_s", 3).cast("double").alias("avg_lead_s"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Story table: one row per story, merged file by file.
 

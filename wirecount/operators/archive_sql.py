@@ -78,3 +78,32 @@ SELECT headline, count(DISTINCT source) AS n_sources, count(*) AS sightings,
 FROM h GROUP BY headline HAVING count(DISTINCT source) >= 2
 """
 )
+
+SOURCE_LEAD_SQL = (
+    r"""
+WITH h AS (
+  SELECT trim(regexp_replace(lower(replace(title, chr(304), 'i' || chr(775))), '"""
+    + _WS
+    + r"""+', ' ', 'g')) AS headline,
+         source, ts
+  FROM articles
+  WHERE source IS NOT NULL AND title IS NOT NULL AND ts IS NOT NULL
+    AND regexp_replace(title, '"""
+    + _WS
+    + r"""+', '', 'g') <> ''
+),
+ps AS (SELECT headline, source, min(ts) AS first_ts FROM h GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY headline ORDER BY first_ts, source) AS rn,
+             count(*) OVER (PARTITION BY headline) AS n
+      FROM ps),
+shared AS (SELECT source, count(*) AS shared FROM r WHERE n >= 2 GROUP BY source),
+led AS (SELECT a.source, count(*) AS led,
+               avg((epoch_us(b.first_ts) - epoch_us(a.first_ts)) / 1e6) AS avg_lead_s
+        FROM r a JOIN r b ON a.headline = b.headline AND a.rn = 1 AND b.rn = 2
+        GROUP BY a.source)
+SELECT s.source, s.shared, coalesce(l.led, 0) AS led,
+       CAST(coalesce(l.led, 0) AS DOUBLE) / s.shared AS led_share,
+       round(l.avg_lead_s, 3) AS avg_lead_s
+FROM shared s LEFT JOIN led l USING (source)
+"""
+)

@@ -121,6 +121,10 @@ def cross_source_stories(spark: SparkSession, folder: str) -> DataFrame:
     return archive.cross_source_stories(_articles(spark, folder))
 
 
+def source_lead(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.source_lead(_articles(spark, folder))
+
+
 def landing_lag(spark: SparkSession, folder: str) -> DataFrame:
     return archive.landing_lag(_articles(spark, folder))
 
