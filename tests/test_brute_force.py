@@ -165,3 +165,31 @@ def test_late_arrivals_any_grouping(spark, folder, prefix_len):
     assert marks.exceptAll(plain).count() == 0 and plain.exceptAll(marks).count() == 0
     want = duck_rows(duck(folder), volume_sql.LATE_ARRIVALS_SQL)
     assert got == want, diff(got, want)
+
+
+def test_poll_latency_against_python(spark, folder):
+    from wirecount.functions.dates import parse_feed_date
+    from wirecount.functions.timeparts import floor_second
+
+    payloads = tables.payloads(spark, folder)
+    entries = ingest.clean_titles(ingest.per_feed_limit(payloads)).select(
+        "source", "title", F.coalesce(F.col("link"), F.lit("")).alias("url"), "fetched_at",
+        floor_second(F.coalesce(parse_feed_date(F.col("published")), parse_feed_date(F.col("updated")))).alias("ts"),
+    ).collect()
+    items = {}
+    for e in entries:
+        if e.ts is None:
+            continue
+        key = (e.source, e.title, e.url)
+        ts, first = items.get(key, (e.ts, e.fetched_at))
+        items[key] = (min(ts, e.ts), min(first, e.fetched_at))
+    per_source = collections.defaultdict(list)
+    for (source, _, _), (ts, first) in items.items():
+        per_source[source].append((first - ts).total_seconds())
+    got = {r.source: r for r in ingest_jobs.poll_latency(spark, folder).collect()}
+    assert set(got) == set(per_source)
+    for source, delays in per_source.items():
+        r = got[source]
+        assert r.items == len(delays)
+        assert r.min_delay_s == pytest.approx(min(delays)) and r.max_delay_s == pytest.approx(max(delays))
+        assert r.avg_delay_s == pytest.approx(sum(delays) / len(delays), abs=1e-3)

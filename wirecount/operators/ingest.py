@@ -147,3 +147,35 @@ def new_items_per_poll(payloads: DataFrame, n: int = PER_FEED_LIMIT) -> DataFram
         F.col("n_articles").cast("long").alias("n_articles"),
         F.coalesce(F.col("n_new"), F.lit(0)).cast("long").alias("n_new"),
     )
+
+
+def poll_latency(payloads: DataFrame, n: int = PER_FEED_LIMIT) -> DataFrame:
+    """Per feed: delay from an item's own date to the first fetch that carried it.
+
+    Only items with a valid published or updated date count (an undated item
+    takes the fetch time and has no delay to measure). An item is a
+    (source, title, url) triple; its date is the earliest date it was seen
+    with and its first fetch the earliest fetch time. Both are mins per item,
+    a partial aggregate, then a second aggregation per source. Negative
+    delays (dates after the fetch) are kept; they show clock skew in a feed.
+
+    Columns: source, items, avg_delay_s, min_delay_s, max_delay_s.
+    """
+    kept = clean_titles(per_feed_limit(payloads, n))
+    dated = kept.select(
+        "source",
+        "title",
+        F.coalesce(F.col("link"), F.lit("")).alias("url"),
+        "fetched_at",
+        floor_second(F.coalesce(parse_feed_date(F.col("published")), parse_feed_date(F.col("updated")))).alias("ts"),
+    ).where(F.col("ts").isNotNull())
+    items = dated.groupBy("source", "title", "url").agg(
+        F.min("ts").alias("ts"), F.min("fetched_at").alias("first_fetch")
+    )
+    delay = (F.unix_micros("first_fetch") - F.unix_micros("ts")) / F.lit(1e6)
+    return items.groupBy("source").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.round(F.avg(delay), 3).cast("double").alias("avg_delay_s"),
+        F.min(delay).cast("double").alias("min_delay_s"),
+        F.max(delay).cast("double").alias("max_delay_s"),
+    )

@@ -65,6 +65,10 @@ def poll_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.poll_counts(_payloads(spark, folder))
 
 
+def poll_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.poll_latency(_payloads(spark, folder))
+
+
 def new_items_per_poll(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.new_items_per_poll(_payloads(spark, folder))
 
