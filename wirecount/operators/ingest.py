@@ -168,9 +168,13 @@ def poll_latency(payloads: DataFrame, n: int = PER_FEED_LIMIT) -> DataFrame:
         F.coalesce(F.col("link"), F.lit("")).alias("url"),
         "fetched_at",
         floor_second(F.coalesce(parse_feed_date(F.col("published")), parse_feed_date(F.col("updated")))).alias("ts"),
-    ).where(F.col("ts").isNotNull())
-    items = dated.groupBy("source", "title", "url").agg(
-        F.min("ts").alias("ts"), F.min("fetched_at").alias("first_fetch")
+    )
+    # Undated sightings are dropped after the aggregation (min skips nulls),
+    # so the date parse is not repeated in a pushed-down filter.
+    items = (
+        dated.groupBy("source", "title", "url")
+        .agg(F.min("ts").alias("ts"), F.min(F.when(F.col("ts").isNotNull(), F.col("fetched_at"))).alias("first_fetch"))
+        .where(F.col("ts").isNotNull())
     )
     delay = (F.unix_micros("first_fetch") - F.unix_micros("ts")) / F.lit(1e6)
     return items.groupBy("source").agg(
