@@ -58,14 +58,16 @@ def feed_entries(payloads: DataFrame, limit: int | None = None) -> DataFrame:
     it costs nothing and holds on streams. Null, empty, HTML-only and non-XML
     bodies give no rows.
     """
-    exploded = payloads.select(
-        *PAYLOAD_KEYS,
-        F.posexplode(feed_elements(F.col("body"), limit)).alias("pos0", "element"),
-    )
+    # The fields are extracted inside the array, before the explode, so each
+    # is computed once per element; later steps read plain struct fields
+    # and the optimizer has no large expression to copy into filters and
+    # date parsing.
+    parsed = F.transform(feed_elements(F.col("body"), limit), lambda e: F.struct(*entry_fields(e)))
+    exploded = payloads.select(*PAYLOAD_KEYS, F.posexplode(parsed).alias("pos0", "entry"))
     return exploded.select(
         *PAYLOAD_KEYS,
         (F.col("pos0") + 1).cast("int").alias("pos"),
-        *entry_fields(F.col("element")),
+        *[F.col(f"entry.{name}").alias(name) for name in ("title", "link", "published", "updated")],
     )
 
 
