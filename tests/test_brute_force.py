@@ -193,3 +193,13 @@ def test_poll_latency_against_python(spark, folder):
         assert r.items == len(delays)
         assert r.min_delay_s == pytest.approx(min(delays)) and r.max_delay_s == pytest.approx(max(delays))
         assert r.avg_delay_s == pytest.approx(sum(delays) / len(delays), abs=1e-3)
+
+
+@pytest.mark.parametrize("bucket_s", [0.5, 60.0, 1e9])
+def test_landing_lag_median_any_bucket(spark, folder, bucket_s):
+    from compare import diff, duck_rows, spark_rows
+    from wirecount.operators import archive_sql
+
+    got = spark_rows(archive.landing_lag(tables.articles(spark, folder), bucket_s=bucket_s))
+    want = duck_rows(duck(folder), archive_sql.LANDING_LAG_SQL)
+    assert got == want, diff(got, want)

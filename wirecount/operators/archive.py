@@ -71,13 +71,49 @@ def with_lag(articles: DataFrame) -> DataFrame:
     ).where(F.col("lag").isNotNull())
 
 
-def landing_lag(articles: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
+def _lower_median(lags: DataFrame, n: DataFrame, bucket_s: float) -> DataFrame:
+    """Per source: the smallest lag with at least half of the source's rows at or below it.
+
+    Exact, in two passes so no task sorts a whole source: counts per
+    (source, ``bucket_s``-wide lag bucket) locate the bucket holding the
+    median rank (a running sum over buckets, one row each), then only that
+    bucket's distinct lags are ranked.
+    """
+    bucket = F.floor(F.col("lag") / F.lit(bucket_s))
+    per_bucket = lags.groupBy("source", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("k"))
+    upto = F.sum("k").over(
+        Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    target = (
+        per_bucket.withColumn("upto", upto)
+        .join(n, "source")
+        .where(F.col("upto") * 2 >= F.col("n"))
+        .groupBy("source", "n")
+        .agg(F.min(F.struct("bucket", "upto", "k")).alias("t"))
+        .select("source", "n", F.col("t.bucket").alias("bucket"), (F.col("t.upto") - F.col("t.k")).alias("before"))
+    )
+    in_bucket = (
+        lags.withColumn("bucket", bucket)
+        .join(target, ["source", "bucket"])
+        .groupBy("source", "n", "before", "lag")
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+    running = F.col("before") + F.sum("k").over(
+        Window.partitionBy("source").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        in_bucket.withColumn("at_or_below", running)
+        .where(F.col("at_or_below") * 2 >= F.col("n"))
+        .groupBy("source")
+        .agg(F.min("lag").alias("median_lag"))
+    )
+
+
+def landing_lag(articles: DataFrame, late_after_s: int = LATE_AFTER_S, bucket_s: float = 60.0) -> DataFrame:
     """Per source: landing-lag count, range, mean, exact lower median and late share.
 
-    The median comes from counts per distinct (source, lag): a running sum
-    over each source's lags in order finds the smallest lag with at least
-    half of the rows at or below it. The window sorts distinct lag values,
-    not rows, and spills if a source has many.
+    Count, range, mean and late share are one grouped aggregate; the median
+    is found in two narrowing passes (see :func:`_lower_median`).
     """
     lags = with_lag(articles)
     stats = lags.groupBy("source").agg(
@@ -87,17 +123,7 @@ def landing_lag(articles: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFr
         F.avg("lag").alias("avg_lag"),
         (F.count(F.when(F.col("lag") > late_after_s, True)) / F.count(F.lit(1))).alias("late_share"),
     )
-    per_value = lags.groupBy("source", "lag").agg(F.count(F.lit(1)).alias("k"))
-    running = F.sum("k").over(
-        Window.partitionBy("source").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    medians = (
-        per_value.withColumn("at_or_below", running)
-        .join(stats.select("source", "n"), "source")
-        .where(F.col("at_or_below") * 2 >= F.col("n"))
-        .groupBy("source")
-        .agg(F.min("lag").alias("median_lag"))
-    )
+    medians = _lower_median(lags, stats.select("source", "n"), bucket_s)
     return stats.join(medians, "source").select(
         "source",
         "n",
