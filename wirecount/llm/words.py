@@ -53,7 +53,9 @@ class WordRule:
 
 # Everything but ASCII white space.
 SPACED = WordRule(lambda b: not (b == 32 or 9 <= b <= 13))
-# ASCII letters and digits, and everything beyond ASCII.
+# ASCII letters, and everything beyond ASCII.
+ALPHABETIC = WordRule(lambda b: 97 <= b <= 122)
+# The same and ASCII digits.
 ALPHANUMERIC = WordRule(lambda b: 48 <= b <= 57 or 97 <= b <= 122)
 
 
@@ -125,3 +127,12 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     keep = (place + n <= ends) | (place == starts)
     kept_before = np.concatenate([[0], np.cumsum(keep)])
     return mix(total[keep]), kept_before[words.first]
+
+
+def byte_ngrams(data: np.ndarray, n: int, bits: int) -> np.ndarray:
+    """A hash of ``bits`` bits for the ``n`` bytes from each place on; places near the end see zeros."""
+    padded = np.concatenate([data, np.zeros(n - 1, np.uint8)])
+    value = np.full(len(data), n, np.uint64)
+    for k in range(n):
+        value = (value << np.uint64(8)) | padded[k:k + len(data)]
+    return (value * np.uint64(_BASE) >> np.uint64(64 - bits)).astype(np.int64)
