@@ -22,7 +22,7 @@ _NAMED = {"apos": 39, **name2codepoint}
 # A piece of element content: a CDATA section, a tag, a character reference,
 # a named entity, a run of plain text, or a stray '<' or '&'.
 _PIECES = (
-    r"(?s)<!\[CDATA\[.*?\]\]>|<[^>]*>|&#[0-9]{1,8};|&#[xX][0-9a-fA-F]{1,8};"
+    r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<[^>]*>|&#0*[0-9]{1,7};|&#[xX]0*[0-9a-fA-F]{1,6};"
     r"|&[A-Za-z][A-Za-z0-9]*;|[^<&]+|[<&]"
 )
 
@@ -80,22 +80,44 @@ def xml_text(raw: Column) -> Column:
     return F.when(needs_work, decoded).otherwise(raw)
 
 
+# A CDATA section or a comment: text in which tags mean nothing.
+_OPAQUE = r"<!\[CDATA\[.*?\]\]>|<!--.*?-->"
+
+
+def _elements(text: Column, name: str) -> Column:
+    """Complete elements whose tag matches ``name``, in order, not looking inside one another.
+
+    Comments and CDATA sections are stepped over, so tags written in them neither
+    start nor end an element. The repetition is possessive: long elements are read
+    in one pass, without going back.
+    """
+    content = rf"(?:[^<]++|{_OPAQUE}|<(?!/\1\s*>|!\[CDATA\[|!--))*+"
+    pattern = rf"(?s){_OPAQUE}|<({name})(?:\s[^>]*?)?(?:/>|>{content}</\1\s*>)"
+    return F.filter(F.regexp_extract_all(text, F.lit(pattern), 0), lambda x: ~x.startswith("<!"))
+
+
 def complete_elements(body: Column, names: tuple[str, ...] = ("item", "entry")) -> Column:
     """Array of complete ``<name ...>...</name>`` elements of a document, in order."""
-    alt = "|".join(names)
-    pattern = rf"(?s)<({alt})(?:\s[^>]*)?>.*?</\1\s*>"
-    return F.regexp_extract_all(body, F.lit(pattern), 0)
+    return _elements(body, "|".join(names))
+
+
+def inner_xml(element: Column) -> Column:
+    """What stands between the start and the end tag of an element; empty for ``<tag/>``."""
+    return F.regexp_replace(element, r"(?s)^<[^>]*>|</[^<>]*>\z", "")
 
 
-def _element_pattern(tag: str) -> str:
-    return rf"(?s)<{tag}(?:\s[^>]*?)?(?:/>|>.*?</{tag}\s*>)"
+def children(element: Column) -> Column:
+    """The elements directly inside an element, in order, each as its own text."""
+    return _elements(inner_xml(element), r"[A-Za-z_][\w:.-]*")
 
 
-def first_child_text(element: Column, tag: str) -> Column:
-    """Decoded text of the first ``tag`` child of an element, or null if absent."""
-    whole = F.regexp_extract(element, _element_pattern(tag), 0)
-    inner = F.regexp_replace(whole, rf"(?s)^<{tag}[^>]*>|</{tag}\s*>$", "")
-    return F.when(whole != "", xml_text(inner))
+def first_text(elements: Column, tag: str) -> Column:
+    """Decoded text of the first of ``elements`` named ``tag``, or null if there is none."""
+    return xml_text(inner_xml(F.get(named(elements, tag), F.lit(0))))
+
+
+def named(elements: Column, tag: str) -> Column:
+    return F.filter(elements, lambda x: x.rlike(rf"^<{tag}[\s/>]"))
 
 
 def _attr(tag_text: Column, name: str) -> Column:
@@ -106,22 +128,17 @@ def _attr(tag_text: Column, name: str) -> Column:
     return F.when(present, xml_text(value))
 
 
-def entry_link(element: Column) -> Column:
-    """Link of an entry.
-
-    RSS and RDF items: text of the first ``<link>``. Atom entries: ``href`` of
-    the first ``<link>`` whose ``rel`` is absent or ``alternate``.
-    """
-    links = F.regexp_extract_all(element, F.lit(_element_pattern("link")), 0)
-    rss_link = F.when(
-        F.size(links) > 0,
-        xml_text(
-            F.regexp_replace(F.get(links, 0), r"(?s)^<link[^>]*>|</link\s*>$", "")
-        ),
-    )
+def atom_link(elements: Column) -> Column:
+    """``href`` of the first ``<link>`` whose ``rel`` is absent or ``alternate``."""
     candidates = F.filter(
-        F.transform(links, lambda l: F.struct(_attr(l, "rel").alias("rel"), _attr(l, "href").alias("href"))),
+        F.transform(named(elements, "link"), lambda l: F.struct(_attr(l, "rel").alias("rel"), _attr(l, "href").alias("href"))),
         lambda s: (s["rel"].isNull() | (s["rel"] == "alternate")) & s["href"].isNotNull(),
     )
-    atom_link = F.get(candidates, 0)["href"]
-    return F.when(element.startswith("<entry"), atom_link).otherwise(rss_link)
+    return F.get(candidates, F.lit(0))["href"]
+
+
+def ends_after_root(body: Column) -> Column:
+    """Whether only white space, comments and processing instructions follow the root element."""
+    aside = r"(?:\s|<!--.*?-->|<\?.*?\?>)*+"
+    before = r"(?:\s|\x{FEFF}|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>)*+"
+    return body.rlike(rf"(?s)\A{before}<([A-Za-z_][\w:.-]*)(?:[^>]*/>|.*</\1\s*>){aside}\z")

@@ -13,13 +13,13 @@ has no shuffle; only the reports aggregate, by poll or by feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_feed_date
 from ..functions.text import strip_ws
 from ..functions.timeparts import floor_second, iso_z
-from ..sources.feeds import PER_FEED_LIMIT, feed_entries, fetch_status, kept_entry_counts
+from ..sources.feeds import PER_FEED_LIMIT, explode_entries, feed_entries, fetch_status, kept_entry_counts
 
 
 def per_feed_limit(payloads: DataFrame, n: int = PER_FEED_LIMIT) -> DataFrame:
@@ -51,8 +51,16 @@ def ingest_articles(payloads: DataFrame, n: int = PER_FEED_LIMIT) -> DataFrame:
     Columns: payload_id, poll_id, source, fetched_at, pos, title, url, ts.
     ``pos`` is the entry's place among all entries of its document.
     """
-    kept = clean_titles(per_feed_limit(payloads, n))
-    return kept.select(
+    return _articles(per_feed_limit(payloads, n))
+
+
+def articles_of(parsed: DataFrame) -> DataFrame:
+    """The same for fetches that :func:`~wirecount.sources.feeds.parse_fetches` has taken apart."""
+    return _articles(explode_entries(parsed))
+
+
+def _articles(entries: DataFrame) -> DataFrame:
+    return clean_titles(entries).select(
         "payload_id",
         "poll_id",
         "source",
@@ -122,30 +130,18 @@ def new_items_per_poll(payloads: DataFrame, n: int = PER_FEED_LIMIT) -> DataFram
     """Per fetched document: articles, and how many are new to the feed.
 
     An item is new when its (title, url) pair appears in no article of an
-    earlier poll of the same source. Articles are first counted per
-    (fetch, title, url), which parses each document once; the three uses
-    below share that aggregate's shuffle. The first poll of each pair is a
-    ``min`` per (source, title, url), and a document's new items are the
-    pairs whose first poll is its own: one aggregation and one equi join,
-    with no ordered scan over a feed's history.
+    earlier poll of the same source. Each document is parsed once: its articles are
+    counted per (title, url), the first poll of each pair is a window minimum over
+    the fetches that list it, and both are summed per document. A pair's window
+    holds one row per fetch that lists it.
     """
-    arts = ingest_articles(payloads, n).groupBy("payload_id", "poll_id", "source", "title", "url").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    first_poll = arts.groupBy("source", "title", "url").agg(F.min("poll_id").alias("first_poll"))
-    new_pairs = (
-        arts.join(first_poll, ["source", "title", "url"])
-        .where(F.col("poll_id") == F.col("first_poll"))
-        .groupBy("payload_id")
-        .agg(F.count(F.lit(1)).alias("n_new"))
-    )
-    totals = arts.groupBy("payload_id", "poll_id", "source").agg(F.sum("n").alias("n_articles"))
-    return totals.join(new_pairs, "payload_id", "left").select(
-        "payload_id",
-        "poll_id",
-        "source",
-        F.col("n_articles").cast("long").alias("n_articles"),
-        F.coalesce(F.col("n_new"), F.lit(0)).cast("long").alias("n_new"),
+    item = ["source", "title", "url"]
+    listed = ingest_articles(payloads, n).groupBy(*item, "payload_id", "poll_id").agg(F.count(F.lit(1)).alias("n"))
+    first_poll = F.min("poll_id").over(Window.partitionBy(*item))
+    return (
+        listed.withColumn("new", (F.col("poll_id") == first_poll).cast("long"))
+        .groupBy("payload_id", "poll_id", "source")
+        .agg(F.sum("n").cast("long").alias("n_articles"), F.sum("new").cast("long").alias("n_new"))
     )
 
 
@@ -173,7 +169,7 @@ def poll_latency(payloads: DataFrame, n: int = PER_FEED_LIMIT) -> DataFrame:
     # so the date parse is not repeated in a pushed-down filter.
     items = (
         dated.groupBy("source", "title", "url")
-        .agg(F.min("ts").alias("ts"), F.min(F.when(F.col("ts").isNotNull(), F.col("fetched_at"))).alias("first_fetch"))
+        .agg(F.min("ts").alias("ts"), F.min("fetched_at").alias("first_fetch"))
         .where(F.col("ts").isNotNull())
     )
     delay = (F.unix_micros("first_fetch") - F.unix_micros("ts")) / F.lit(1e6)

@@ -224,6 +224,19 @@ def keyword_source_spread(articles: DataFrame, stopwords: DataFrame, k: int = 50
     return top_k(spread, k, order).select("rank", "word", "n_sources", "count")
 
 
+def keyword_burst_sources(articles: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """For each keyword spike, the sources that carried the keyword that day, in the order they took it up.
+
+    Sources that had it first at the same moment share a position. Each day, word
+    and source is one counted row before spikes are joined to it.
+    """
+    dated = keywords(with_day(articles.where(F.col("source").isNotNull())), stopwords, keep=("day", "source", "ts"))
+    carried = dated.groupBy("day", "word", "source").agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("count"))
+    spikes = keyword_spikes(articles, stopwords).select("day", "word")
+    position = F.rank().over(Window.partitionBy("day", "word").orderBy("first_ts")).cast("int")
+    return carried.join(spikes, ["day", "word"]).select("day", "word", "source", position.alias("position"), "first_ts", "count")
+
+
 def keyword_sets(articles: DataFrame, stopwords: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct keywords of each row, as a sorted array column ``words``.
 

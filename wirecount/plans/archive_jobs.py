@@ -20,38 +20,25 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.landed_lines(spark, folder)
 
 
-def backfill_landed(lines: DataFrame, out: str) -> str:
-    """Decode landed lines into typed article rows and write them as a table at ``out``."""
-    sinks.write_table(landed.decode_lines(lines), out)
-    return out
-
-
 def landed_archive(spark: SparkSession, folder: str) -> DataFrame:
-    out = backfill_landed(_lines(spark, folder), work_path(spark, "landed_archive"))
-    return sinks.read_table(spark, out).select("file_name", "line_no", "source", "title", "url", "ts")
+    """Decode landed lines into typed article rows and write them as a table."""
+    return sinks.stored(landed.decode_lines(_lines(spark, folder)), work_path(spark, "landed_archive"))
 
 
-def validate_landed(lines: DataFrame, out: str) -> dict[str, str]:
-    """Split landed lines into a quarantine table (with reasons) and typed good rows.
+def validate_landed(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Split landed lines into a quarantine table (with reasons) and typed good rows, both written below ``out``.
 
     Each line is judged once; the reason column decides which table it
     goes to, so the two outputs partition the input exactly.
     """
-    spark = lines.sparkSession
-    paths = {"judged": f"{out}/judged", "quarantine": f"{out}/quarantine", "articles": f"{out}/articles"}
-    judged = lines.withColumn("reason", landed.quarantine_reason(F.col("line")))
-    sinks.write_table(judged, paths["judged"])
-    stored = sinks.read_table(spark, paths["judged"])
-    sinks.write_table(
-        stored.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason"), paths["quarantine"]
-    )
-    sinks.write_table(landed.decode_lines(stored.where(F.col("reason").isNull())), paths["articles"])
-    return paths
+    judged = sinks.stored(lines.withColumn("reason", landed.quarantine_reason(F.col("line"))), f"{out}/judged")
+    bad, good = judged.where(F.col("reason").isNotNull()), judged.where(F.col("reason").isNull())
+    quarantine = sinks.stored(bad.select("file_name", "line_no", "reason"), f"{out}/quarantine")
+    return quarantine, sinks.stored(landed.decode_lines(good), f"{out}/articles")
 
 
 def quarantine_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    paths = validate_landed(_lines(spark, folder), work_path(spark, "quarantine_landed_lines"))
-    return sinks.read_table(spark, paths["quarantine"]).select("file_name", "line_no", "reason")
+    return validate_landed(_lines(spark, folder), work_path(spark, "quarantine_landed_lines"))[0]
 
 
 def landed_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,23 +49,20 @@ def archive_quality(spark: SparkSession, folder: str) -> DataFrame:
     return archive.archive_quality(_articles(spark, folder))
 
 
-def compact(articles: DataFrame, out: str) -> str:
+def compact(articles: DataFrame, out: str) -> DataFrame:
     """Write the archive partitioned by UTC day of ts, replacing rewritten days.
 
-    Rows are clustered by day before the write, so each task writes few
-    day folders; a repeated run overwrites the same partitions instead of
-    adding to them. Rows with null ts go to the null-day partition.
+    Rows are brought together by day, so each task writes few day folders; adaptive
+    execution splits days too large for one task. A repeated run overwrites the same
+    partitions instead of adding to them. Rows with null ts go to the null-day partition.
     """
-    rows = archive.with_day_column(articles)
-    sinks.write_table(rows.repartition("day").sortWithinPartitions("day", "file_name"), out, ["day"])
-    return out
+    rows = archive.with_day_column(articles).hint("rebalance", "day")
+    return sinks.stored(rows, out, ["day"])
 
 
 def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
-    out = work_path(spark, "compact_archive")
-    compact(_articles(spark, folder), out)
-    compact(_articles(spark, folder), out)
-    return sinks.read_table(spark, out).select("file_name", "source", "title", "url", "ts", "day")
+    compacted = compact(_articles(spark, folder), work_path(spark, "compact_archive"))
+    return compacted.select("file_name", "source", "title", "url", "ts", "day")
 
 
 def merge_story_files(stories_path: str | None, new_articles: DataFrame, out: str) -> str:
@@ -92,8 +76,8 @@ def merge_story_files(stories_path: str | None, new_articles: DataFrame, out: st
         stories = spark.createDataFrame([], archive.STORY_SCHEMA)
         merged_files = spark.createDataFrame([], "file_name string")
     else:
-        stories = sinks.read_table(spark, f"{stories_path}/stories")
-        merged_files = sinks.read_table(spark, f"{stories_path}/files")
+        stories = sinks.read_table(spark, f"{stories_path}/stories", archive.STORY_SCHEMA)
+        merged_files = sinks.read_table(spark, f"{stories_path}/files", "file_name string")
     table, files = archive.merge_stories(stories, new_articles, merged_files)
     sinks.write_table(table, f"{out}/stories")
     sinks.write_table(files, f"{out}/files")
@@ -101,11 +85,9 @@ def merge_story_files(stories_path: str | None, new_articles: DataFrame, out: st
 
 
 def story_sightings(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the archive into an empty story table, then merge it again (a no-op)."""
-    articles = _articles(spark, folder)
-    first = merge_story_files(None, articles, work_path(spark, "story_sightings"))
-    second = merge_story_files(first, articles, work_path(spark, "story_sightings"))
-    return sinks.read_table(spark, f"{second}/stories").select(*archive.STORY_COLUMNS)
+    """Merge the archive into an empty story table."""
+    merged = merge_story_files(None, _articles(spark, folder), work_path(spark, "story_sightings"))
+    return sinks.read_table(spark, f"{merged}/stories", archive.STORY_SCHEMA).select(*archive.STORY_COLUMNS)
 
 
 def source_story_counts(spark: SparkSession, folder: str) -> DataFrame:

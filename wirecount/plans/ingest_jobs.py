@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ingest
+from ..operators import feed_history, ingest
 from ..session import configure, work_path
 from ..sources import sinks, tables
-from ..sources.feeds import feed_entries, fetch_status
+from ..sources.feeds import feed_entries, fetch_status, parse_fetches
 
 ENTRY_COLUMNS = ["payload_id", "poll_id", "source", "fetched_at", "pos", "title", "link", "published", "updated"]
 
@@ -69,49 +69,44 @@ def poll_latency(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.poll_latency(_payloads(spark, folder))
 
 
+def story_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_history.story_lifetime(_payloads(spark, folder))
+
+
+def headline_edits(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_history.headline_edits(_payloads(spark, folder))
+
+
+def missed_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_history.missed_headlines(_payloads(spark, folder))
+
+
 def new_items_per_poll(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.new_items_per_poll(_payloads(spark, folder))
 
 
 def article_jsonl_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every poll's articles as one JSONL file and return the lines written."""
-    out = work_path(spark, "article_jsonl_sink")
-    articles = ingest.ingest_articles(_payloads(spark, folder))
-    sinks.write_table(articles, f"{out}/articles")
-    lines = sinks.poll_lines(sinks.read_table(spark, f"{out}/articles"))
-    sinks.write_table(lines, f"{out}/lines")
-    written = sinks.read_table(spark, f"{out}/lines")
-    sinks.write_landed_files(written, f"{out}/landing")
-    return written
-
-
-def run_ingest(payloads: DataFrame, out: str) -> dict[str, str]:
-    """The whole ingest job for a table of fetches, writing below ``out``.
+    """Land every poll's articles as one JSONL file and return the lines of those files."""
+    landing = work_path(spark, "landing")
+    sinks.write_landed_files(sinks.poll_lines(ingest.ingest_articles(_payloads(spark, folder))), landing)
+    return sinks.read_landed_files(spark, landing)
+
 
-    1. ``articles``: every kept article, as Parquet (the stage everything
-       else reads, so the XML is parsed once).
-    2. ``landing``: one JSONL file per poll with articles.
-    3. ``unreadable``: fetches whose body is ill-formed with no entries, with
-       their poll and source.
+def run_ingest(payloads: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """The whole ingest job for a table of fetches, writing below ``out``.
 
-    Returns the paths written.
+    Each document is parsed once, into the table ``fetches``. From there come the
+    ``landing`` folder with one JSONL file per poll with articles, and what is
+    returned: all articles, and the fetches that gave nothing readable.
     """
-    spark = payloads.sparkSession
-    paths = {"articles": f"{out}/articles", "landing": f"{out}/landing", "unreadable": f"{out}/unreadable"}
-    sinks.write_table(ingest.ingest_articles(payloads), paths["articles"])
-    articles = sinks.read_table(spark, paths["articles"])
-    sinks.write_landed_files(sinks.poll_lines(articles), paths["landing"])
-    status = fetch_status(payloads)
-    sinks.write_table(
-        status.where(F.col("status") == "unreadable").select("payload_id", "poll_id", "source", "fetched_at"),
-        paths["unreadable"],
-    )
-    return paths
+    fetches = sinks.stored(parse_fetches(payloads), f"{out}/fetches")
+    articles = ingest.articles_of(fetches)
+    sinks.write_landed_files(sinks.poll_lines(articles), f"{out}/landing")
+    unreadable = fetches.where(F.col("status") == "unreadable").select("payload_id", "poll_id", "source", "fetched_at")
+    return articles, sinks.stored(unreadable, f"{out}/unreadable")
 
 
 def ingest_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest job over the stored fetches and return the articles it landed."""
-    paths = run_ingest(_payloads(spark, folder), work_path(spark, "ingest_polls"))
-    return sinks.read_table(spark, paths["articles"]).select(
-        "payload_id", "poll_id", "source", "pos", "title", "url", "ts"
-    )
+    articles, _ = run_ingest(_payloads(spark, folder), work_path(spark, "ingest_polls"))
+    return articles.select("payload_id", "poll_id", "source", "pos", "title", "url", "ts")

@@ -87,3 +87,7 @@ def approx_distinct_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return kw.approx_top_keywords(*_inputs(spark, folder))
+
+
+def keyword_burst_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return kw.keyword_burst_sources(*_inputs(spark, folder))

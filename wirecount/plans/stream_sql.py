@@ -4,7 +4,7 @@ Each statement gives the final result a stream query must reach once all
 input is processed, whatever the grouping of files into triggers.
 """
 
-from wirecount.operators import keyword_sql, volume_sql
+from ..operators import keyword_sql, volume_sql
 
 SOURCE_COUNTS_SQL = volume_sql.SOURCE_COUNTS_SQL
 HOURLY_VOLUME_SQL = volume_sql.HOURLY_VOLUME_SQL
@@ -50,3 +50,16 @@ DURABLE_HOURLY_SQL = (
     + HOURLY_FINAL_SQL
     + ") w"
 )
+
+# The dashboard's ranked panels without the brief.
+PANELS_SQL = keyword_sql.KEYWORD_ROWS + """
+SELECT 'source' AS panel, CAST(row_number() OVER (ORDER BY count(*) DESC, source NULLS LAST) AS INTEGER) AS rank,
+       source AS name, CAST(NULL AS TIMESTAMP) AS hour, count(*) AS count
+FROM articles GROUP BY source
+UNION ALL
+SELECT 'hour', CAST(row_number() OVER (ORDER BY h) AS INTEGER), NULL, h, n
+FROM (SELECT date_trunc('hour', timezone('UTC', ts)) AS h, count(*) AS n FROM articles WHERE ts IS NOT NULL GROUP BY 1)
+UNION ALL
+SELECT 'keyword', CAST(r AS INTEGER), word, NULL, n
+FROM (SELECT word, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, word) AS r FROM kw GROUP BY word) WHERE r <= 20
+"""

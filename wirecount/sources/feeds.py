@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
-from ..functions.xmltext import complete_elements, entry_link, first_child_text
+from ..functions.xmltext import atom_link, children, complete_elements, ends_after_root, first_text
 
 # Columns of a fetch that travel with each of its entries.
 PAYLOAD_KEYS = ("payload_id", "poll_id", "source", "fetched_at")
@@ -23,22 +23,32 @@ PAYLOAD_KEYS = ("payload_id", "poll_id", "source", "fetched_at")
 PER_FEED_LIMIT = 20
 
 
-def _first_present(element: Column, tags: tuple[str, ...]) -> Column:
-    return F.coalesce(*[first_child_text(element, t) for t in tags])
+def entry_parts(element: Column) -> Column:
+    """An item or entry taken apart once: whether it is an Atom entry, and its direct children."""
+    return F.struct(element.startswith("<entry").alias("atom"), children(element).alias("parts"))
 
 
-def entry_fields(element: Column) -> list[Column]:
-    """Raw title, link and date texts of one item or entry element.
+def entry_link(entry: Column) -> Column:
+    """Text of the first ``<link>`` of an RSS or RDF item; an Atom entry's first plain or alternate ``href``."""
+    return F.when(entry["atom"], atom_link(entry["parts"])).otherwise(first_text(entry["parts"], "link"))
+
+
+def entry_fields(entry: Column) -> list[Column]:
+    """Raw title, link and date texts of one item or entry, from its own children only.
 
     ``published`` is RSS ``pubDate`` or Atom ``published``; ``updated`` is
     Atom ``updated``, ``atom:updated`` or RDF ``dc:date``. Titles keep their
     surrounding white space; CDATA and entities are decoded.
     """
+
+    def first_present(*tags: str) -> Column:
+        return F.coalesce(*[first_text(entry["parts"], tag) for tag in tags])
+
     return [
-        first_child_text(element, "title").alias("title"),
-        entry_link(element).alias("link"),
-        _first_present(element, ("pubDate", "published")).alias("published"),
-        _first_present(element, ("updated", "atom:updated", "dc:date")).alias("updated"),
+        first_present("title").alias("title"),
+        entry_link(entry).alias("link"),
+        first_present("pubDate", "published").alias("published"),
+        first_present("updated", "atom:updated", "dc:date").alias("updated"),
     ]
 
 
@@ -50,6 +60,31 @@ def feed_elements(body: Column, limit: int | None = None) -> Column:
     return elements
 
 
+_ENTRY = "struct<title: string, link: string, published: string, updated: string>"
+
+# A fetch with its status and its first entries: what an ingest stores before anything is derived from it.
+PARSED_SCHEMA = (
+    "payload_id bigint, poll_id bigint, source string, fetched_at timestamp, malformed boolean, n_entries int, "
+    f"status string, entries array<{_ENTRY}>"
+)
+
+
+def parsed_entries(body: Column, limit: int | None = None) -> Column:
+    """Array of the raw fields of a document's entries.
+
+    The fields are extracted inside the array, before any explode, so each is
+    computed once per element; later steps read plain struct fields and the
+    optimizer has no large expression to copy into filters and date parsing.
+    """
+    return F.transform(F.transform(feed_elements(body, limit), entry_parts), lambda e: F.struct(*entry_fields(e)))
+
+
+def explode_entries(parsed: DataFrame) -> DataFrame:
+    """One row per element of ``entries``, with its 1-based position."""
+    exploded = parsed.select(*PAYLOAD_KEYS, F.posexplode("entries").alias("pos0", "entry"))
+    return exploded.select(*PAYLOAD_KEYS, (F.col("pos0") + 1).cast("int").alias("pos"), "entry.*")
+
+
 def feed_entries(payloads: DataFrame, limit: int | None = None) -> DataFrame:
     """One row per entry of each fetched document, with its 1-based position.
 
@@ -58,17 +93,12 @@ def feed_entries(payloads: DataFrame, limit: int | None = None) -> DataFrame:
     it costs nothing and holds on streams. Null, empty, HTML-only and non-XML
     bodies give no rows.
     """
-    # The fields are extracted inside the array, before the explode, so each
-    # is computed once per element; later steps read plain struct fields
-    # and the optimizer has no large expression to copy into filters and
-    # date parsing.
-    parsed = F.transform(feed_elements(F.col("body"), limit), lambda e: F.struct(*entry_fields(e)))
-    exploded = payloads.select(*PAYLOAD_KEYS, F.posexplode(parsed).alias("pos0", "entry"))
-    return exploded.select(
-        *PAYLOAD_KEYS,
-        (F.col("pos0") + 1).cast("int").alias("pos"),
-        *[F.col(f"entry.{name}").alias(name) for name in ("title", "link", "published", "updated")],
-    )
+    return explode_entries(payloads.select(*PAYLOAD_KEYS, parsed_entries(F.col("body"), limit).alias("entries")))
+
+
+def parse_fetches(payloads: DataFrame, limit: int = PER_FEED_LIMIT) -> DataFrame:
+    """Status and first ``limit`` entries of every fetch, in one pass over its document."""
+    return fetch_status(payloads.withColumn("entries", parsed_entries(F.col("body"), limit)), extra=("entries",))
 
 
 def is_malformed(body: Column) -> Column:
@@ -76,14 +106,15 @@ def is_malformed(body: Column) -> Column:
 
     The check runs Spark's XML reader over the whole body in permissive mode;
     a body it cannot read (cut off, undefined entity, not XML, empty) comes
-    back as a corrupt record.
+    back as a corrupt record. The reader stops at the end of the root element,
+    so what follows is checked on its own.
     """
     parsed = F.from_xml(
         body,
         F.lit("_corrupt_record string"),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    return F.when(body.isNotNull(), parsed["_corrupt_record"].isNotNull())
+    return F.when(body.isNotNull(), parsed["_corrupt_record"].isNotNull() | ~ends_after_root(body))
 
 
 def fetch_status(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -110,20 +141,19 @@ def fetch_status(payloads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-
-def _kept(element: Column) -> Column:
-    """True for an entry whose title survives stripping: present and not blank."""
-    title = first_child_text(element, "title")
-    return F.coalesce(strip_ws(title) != "", F.lit(False))
-
-
 def kept_entry_counts(body: Column, limit: int = PER_FEED_LIMIT) -> tuple[Column, Column]:
-    """Articles a document yields under the ingest rules, and how many lack a link.
+    """Articles a document yields under the ingest rules, and how many have no link or an empty one.
 
     Computed per row from the capped element array, with no explode and no
     shuffle, so per-feed and per-poll reports aggregate one row per fetch.
     """
-    kept = F.filter(feed_elements(body, limit), _kept)
-    n = F.coalesce(F.size(kept), F.lit(0)).cast("long")
-    no_link = F.coalesce(F.size(F.filter(kept, lambda e: entry_link(e).isNull())), F.lit(0)).cast("long")
-    return n, no_link
+    entries = F.transform(feed_elements(body, limit), entry_parts)
+    # For each article whether it lacks a link; entries without a title that survives stripping are no articles.
+    lacking = F.filter(
+        F.transform(
+            entries,
+            lambda e: F.when(strip_ws(first_text(e["parts"], "title")) != "", F.coalesce(entry_link(e), F.lit("")) == ""),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    return F.size(lacking).cast("long"), F.size(F.filter(lacking, lambda x: x)).cast("long")

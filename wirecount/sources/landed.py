@@ -1,7 +1,7 @@
 """Landed JSONL lines -> typed article rows, a quarantine list and repeat detection.
 
 A landed line is meant to be one JSON object with string fields ``source``,
-``title``, ``url`` and ``ts``. Decoding follows Spark's own JSON reader with
+``title``, ``url`` and ``ts``. Decoding reads whole objects only, with
 the fixed four-field schema, so a backfill over stored lines gives the same
 rows as the stream reader over the landing folder: missing fields are null,
 numbers are kept as their JSON text, and a line that is not a JSON object
@@ -22,15 +22,38 @@ from ..functions.text import strip_ws
 
 # Fields of a landed line, all read as text; ts is converted afterwards.
 LINE_FIELDS = "source string, title string, url string, ts string"
-_CORRUPT = "_unparsed"
+_FIELDS = ("source", "title", "url", "ts")
+
+# Only what JSON itself allows.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_object(line: Column) -> Column:
+    """Whether a line is one complete JSON object and nothing else.
+
+    JSON readers stop after the first value. Set in a list before a second value,
+    and as a field of an object, only a single whole value leaves both intact.
+    """
+    in_list = F.from_json(F.concat(F.lit("["), line, F.lit(",0]")), "array<string>", _STRICT)
+    in_field = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "v string", _STRICT)
+    return F.coalesce((F.size(in_list) == 2) & in_field["v"].startswith("{") & line.rlike(r"^\s*\{"), F.lit(False))
+
+
+def _type_of(line: Column, name: str) -> Column:
+    """JSON type of a field. Lines that repeat a key have no variant; their text shows whether the field is a string."""
+    parsed = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), f"$.{name}", "variant"))
+    return F.coalesce(parsed, F.when(line.rlike(rf'"{name}"\s*:\s*"'), F.lit("STRING")), F.lit("OTHER"))
 
 
 def _decoded(line: Column) -> Column:
-    return F.from_json(
-        line,
-        f"{LINE_FIELDS}, {_CORRUPT} string",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
+    """The four fields as text; a number keeps the text it has in the line."""
+    read = F.from_json(line, LINE_FIELDS, _STRICT)
+    fields = []
+    for name in _FIELDS:
+        number = F.regexp_extract(line, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        as_written = read[name].rlike("^-?[0-9]") & (number != "") & (_type_of(line, name) != "STRING")
+        fields.append(F.when(as_written, number).otherwise(read[name]).alias(name))
+    return F.struct(*fields)
 
 
 def is_blank(line: Column) -> Column:
@@ -45,19 +68,9 @@ def landed_ts(text: Column) -> Column:
 
 def decode_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed article rows of the non-blank lines, columns ``keep`` then source, title, url, ts."""
-    parsed = lines.where(~is_blank(F.col("line"))).select(*keep, _decoded(F.col("line")).alias("j"))
-    bad = F.col(f"j.{_CORRUPT}").isNotNull()
-
-    def field(name: str) -> Column:
-        return F.when(~bad, F.col(f"j.{name}"))
-
-    return parsed.select(
-        *keep,
-        field("source").alias("source"),
-        field("title").alias("title"),
-        field("url").alias("url"),
-        landed_ts(field("ts")).alias("ts"),
-    )
+    line = F.col("line")
+    parsed = lines.where(~is_blank(line)).select(*keep, F.when(is_object(line), _decoded(line)).alias("j"))
+    return parsed.select(*keep, "j.source", "j.title", "j.url", landed_ts(F.col("j.ts")).alias("ts"))
 
 
 def quarantine_reason(line: Column) -> Column:
@@ -69,12 +82,11 @@ def quarantine_reason(line: Column) -> Column:
     title and ts.
     """
     j = _decoded(line)
-    source_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), "$.source", "variant"))
     return (
         F.when(is_blank(line), F.lit("empty"))
-        .when(j[_CORRUPT].isNotNull(), F.lit("not_json"))
+        .when(~is_object(line), F.lit("not_json"))
         .when(j["source"].isNull(), F.lit("no_source"))
-        .when(F.coalesce(source_type != "STRING", F.lit(True)), F.lit("bad_source"))
+        .when(_type_of(line, "source") != "STRING", F.lit("bad_source"))
         .when(j["title"].isNull() | (strip_ws(j["title"]) == ""), F.lit("no_title"))
         .when(j["ts"].isNull(), F.lit("no_ts"))
         .when(landed_ts(j["ts"]).isNull(), F.lit("bad_ts"))

@@ -1,15 +1,20 @@
 """Writers for landed JSONL files and result tables.
 
-Every writer goes through Spark's file commit protocol: tasks write under a
-hidden temporary folder and the job commit moves finished files into place,
-so a reader of the target folder never sees half a file, and a task lost
-with its executor is simply run again.
+A reader never sees half a file. Tables go through Spark's commit protocol.
+A landed file is written under a hidden name by the task that holds its poll and
+renamed when it is complete; a task lost with its executor writes it again.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.timeparts import iso_z
 
@@ -45,25 +50,45 @@ def poll_lines(articles: DataFrame) -> DataFrame:
     )
 
 
-def write_landed_files(lines: DataFrame, folder: str, replace: bool = False) -> None:
-    """Write one text file per ``file_name`` under ``folder``, lines in line order.
+def write_landed_files(lines: DataFrame, folder: str) -> None:
+    """Write ``folder/<file_name>`` for every ``file_name``, its lines in line order, as UTF-8.
 
-    Files land as ``folder/file_name=<name>/part-*.txt``; the partition
-    column carries the file name to readers. A name without lines gets no
-    file. Rows of one file go to one task, which sorts them by line number.
-    With ``replace`` a name written again replaces its earlier file.
+    A name without lines gets no file; a name written again replaces its earlier
+    file. The folder must be on storage that all executors share.
     """
-    writer = (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
-        .write.partitionBy("file_name")
+    FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1], recursive=True)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(folder)
+        name = hidden = stream = None
+
+        def finish() -> None:
+            if stream is not None:
+                stream.close()
+                files.move(hidden, f"{root}/{name}")
+
+        for batch in batches:
+            for file_name, line in zip(batch["file_name"].to_pylist(), batch["line"].to_pylist()):
+                if file_name != name:
+                    finish()
+                    name, hidden = file_name, f"{root}/.{file_name}.{uuid.uuid4().hex}"
+                    stream = files.open_output_stream(hidden)
+                stream.write(f"{line}\n".encode())
+        finish()
+        yield from ()
+
+    rows = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+    rows.mapInArrow(write, "done boolean").write.format("noop").mode("overwrite").save()
+
+
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all landed files of a folder: file_name, line_no, line."""
+    # A landed file holds one poll, so it is read as one text.
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{FILE_NAME_SUFFIX}")
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    return files.select(F.col("_metadata.file_name").alias("file_name"), F.posexplode(lines).alias("k", "line")).select(
+        "file_name", (F.col("k") + 1).alias("line_no"), "line"
     )
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.text(folder)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -74,5 +99,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a written table by its known columns, so that one without rows reads as empty."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def stored(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` and return it as read back from its files."""
+    write_table(df, path, partition_by)
+    return read_table(df.sparkSession, path, df.schema)

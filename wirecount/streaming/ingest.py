@@ -1,56 +1,54 @@
 """Streaming ingest: stored fetches arriving as files become articles and landed files.
 
-Each micro-batch is parsed with the batch ingest rules and written three
-ways: the articles as Parquet partitioned by trigger, one JSONL file per poll
-in the landing folder, and the unreadable fetches as a report. All three
-writes replace what a previous attempt of the same trigger wrote, so a
-restart after a crash leaves no duplicate. The file source's checkpoint
-admits each fetch file once. A poll is expected to arrive in one file, as
-the poller writes it, so each poll's landed file is written by one trigger.
+Every trigger parses its fetches once and stores what it found by day of the fetch
+and trigger; articles and unreadable fetches are views of that table. It then
+lands the file of each poll it touched, from all that is stored of that poll. So a
+poll whose fetches arrive in several triggers ends up whole, and a trigger run
+again after a crash replaces its own files. The checkpoint admits each fetch once.
+
+A stream over the landing folder reads a file when it first sees it. It should
+follow only polls that are complete, as the poller writes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.ingest import ingest_articles
+from ..functions.timeparts import utc_day
+from ..operators.ingest import articles_of
 from ..sources import sinks
-from ..sources.feeds import fetch_status
+from ..sources.feeds import PARSED_SCHEMA, parse_fetches
 from ..sources.tables import spread
 
+_STORED_SCHEMA = f"{PARSED_SCHEMA}, day date, batch_id bigint"
+
 
 class IngestSink:
     def __init__(self, out: str):
-        self.paths = {
-            "articles": f"{out}/articles",
-            "landing": f"{out}/landing",
-            "unreadable": f"{out}/unreadable",
-        }
+        self.fetches = f"{out}/fetches"
+        self.landing = f"{out}/landing"
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return sinks.read_table(spark, self.fetches, _STORED_SCHEMA)
 
     def write_batch(self, payloads: DataFrame, batch_id: int) -> None:
         spark = payloads.sparkSession
-        payloads = spread(payloads)
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        staged = self.paths["articles"]
-        articles = ingest_articles(payloads).select("*", tag)
-        (
-            articles.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(staged)
-        )
-        written = spark.read.parquet(staged).where(F.col("batch_id") == batch_id)
-        sinks.write_landed_files(sinks.poll_lines(written), self.paths["landing"], replace=True)
-        unreadable = fetch_status(payloads).where(F.col("status") == "unreadable")
-        (
-            unreadable.select("payload_id", "poll_id", "source", "fetched_at", tag)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.paths["unreadable"])
-        )
+        parsed = parse_fetches(spread(payloads))
+        tagged = parsed.select("*", utc_day(F.col("fetched_at")).alias("day"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        sinks.write_table(tagged, self.fetches, ["day", "batch_id"])
+        stored = self._stored(spark)
+        batch = stored.where(F.col("batch_id") == batch_id)
+        first, last = batch.agg(F.min("day"), F.max("day")).first()
+        if first is None:
+            return
+        # The fetches of a poll are minutes apart, so they lie on the same day or the next.
+        near = stored.where(F.col("day").between(first - timedelta(days=1), last + timedelta(days=1)))
+        touched = near.join(batch.select("poll_id").distinct(), "poll_id", "left_semi")
+        sinks.write_landed_files(sinks.poll_lines(articles_of(touched)), self.landing)
 
     def start(self, payloads: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         writer = payloads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.write_batch)
@@ -58,5 +56,10 @@ class IngestSink:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
-    def articles(self, spark) -> DataFrame:
-        return spark.read.parquet(self.paths["articles"]).drop("batch_id")
+    def articles(self, spark: SparkSession) -> DataFrame:
+        return articles_of(self._stored(spark))
+
+    def unreadable(self, spark: SparkSession) -> DataFrame:
+        """Fetches that gave nothing readable, with their source and poll."""
+        rows = self._stored(spark).where(F.col("status") == "unreadable")
+        return rows.select("payload_id", "poll_id", "source", "fetched_at")

@@ -8,6 +8,8 @@ Sinks, from the smallest result to the largest:
 
 * ``publish``: the whole result, recomputed each trigger, in a named
   in-memory table on the driver. Only for small results (sources, hours).
+* ``PublishedTable``: the same for results of any size (words): each trigger
+  writes the whole result to files, which the name then stands for.
 * ``DurableLatest``: each trigger appends the rows whose counts changed,
   tagged with the trigger number, to a table partitioned by trigger; readers
   take the latest row per key. Nothing is held on the driver, and a trigger
@@ -24,10 +26,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.timeparts import utc_day
 from ..operators import keywords as kw
 from ..operators import volume
+from ..sources import files
 
 WATERMARK_DELAY = "3 hours"
 WINDOW_WIDTH = "1 hour"
@@ -42,9 +46,9 @@ def running_source_counts(stream: DataFrame) -> DataFrame:
 def running_hourly_volume(stream: DataFrame, delay: str = WATERMARK_DELAY, width: str = WINDOW_WIDTH) -> DataFrame:
     """Counts per event-time window with a watermark on ``ts``.
 
-    In complete or update output the watermark drops nothing; in append
-    output a window is emitted once the watermark passes its end, and rows
-    for windows already past it are dropped.
+    In complete output the watermark drops nothing. In append output a window is
+    emitted once the watermark passes its end, and later rows for it are dropped.
+    Update output drops them too.
     """
     return volume.hourly_volume(stream.withWatermark("ts", delay), width)
 
@@ -53,12 +57,13 @@ def running_keyword_counts(stream: DataFrame, stopwords: DataFrame) -> DataFrame
     return kw.word_counts(stream, stopwords)
 
 
-def running_hourly_keywords(
-    stream: DataFrame, stopwords: DataFrame, delay: str = WATERMARK_DELAY, width: str = WINDOW_WIDTH
-) -> DataFrame:
-    """Keyword counts per event-time window, keyed by the window start ``hour``."""
-    timed = stream.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
-    words = kw.keywords(timed, stopwords, keep=("ts",))
+def running_hourly_keywords(stream: DataFrame, stopwords: DataFrame, width: str = WINDOW_WIDTH) -> DataFrame:
+    """Keyword counts per event-time window, keyed by the window start ``hour``.
+
+    Late rows count, however late: there is no watermark, which in update output
+    would drop them. State therefore grows with the hours and words seen.
+    """
+    words = kw.keywords(stream.where(F.col("ts").isNotNull()), stopwords, keep=("ts",))
     return words.groupBy(F.window("ts", width).alias("window"), "word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -116,6 +121,34 @@ def _replace_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+class PublishedTable:
+    """The whole result of an aggregate under a name that SQL readers can query, kept in files.
+
+    Every trigger writes the result to a folder of its own and then points the
+    name at it, so a reader sees one trigger's result, never a mixture.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType):
+        self.spark, self.name, self.path, self.schema = spark, name, path, schema
+        if earlier := files.matching(spark, f"{path}/*/_SUCCESS"):  # a restart serves what was last published
+            self._serve(earlier[-1].rsplit("/", 1)[0])
+
+    def _serve(self, folder: str) -> None:
+        self.spark.read.schema(self.schema).parquet(folder).createOrReplaceTempView(self.name)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        folder = f"{self.path}/{batch_id:012d}"
+        batch.write.mode("overwrite").parquet(folder)
+        self._serve(folder)
+
+
+def publish_table(df: DataFrame, name: str, path: str, available_now: bool = False) -> StreamingQuery:
+    """Publish the whole result of an aggregate under ``name``, with its files and checkpoint below ``path``."""
+    table = PublishedTable(df.sparkSession, name, f"{path}/table", df.schema)
+    writer = df.writeStream.outputMode("complete").option("checkpointLocation", f"{path}/checkpoint")
+    return _start(writer.foreachBatch(table.write_batch), available_now)
+
+
 class DurableLatest:
     """Per-trigger changed counts in a table partitioned by ``batch_id``.
 
@@ -138,9 +171,9 @@ class DurableLatest:
         )
         return _start(writer, available_now)
 
-    def latest(self, spark: SparkSession, value_cols: list[str]) -> DataFrame:
+    def latest(self, spark: SparkSession, schema: StructType, value_cols: list[str]) -> DataFrame:
         """The latest row per key: a max over (batch_id, values), a partial aggregate."""
-        rows = spark.read.parquet(self.path)
+        rows = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(self.path)
         newest = F.max(F.struct("batch_id", *value_cols)).alias("newest")
         return rows.groupBy(*self.keys).agg(newest).select(
             *self.keys, *[F.col(f"newest.{c}").alias(c) for c in value_cols],
@@ -173,16 +206,22 @@ class DurableClosedWindows:
         count does not need that, so the session uses the single-watermark
         rule.
         """
-        windows.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+        conf, setting = windows.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
+        before = conf.get(setting)
+        conf.set(setting, "false")
         writer = (
             windows.writeStream.outputMode("append")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(self.write_batch)
         )
-        return _start(writer, available_now)
+        try:
+            return _start(writer, available_now)
+        finally:  # a query keeps the settings it was started with
+            conf.set(setting, before)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select("day", "hour", "count")
+        schema = "hour timestamp, count bigint, day date, batch_id bigint"
+        return spark.read.schema(schema).parquet(self.path).select("day", "hour", "count")
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:
@@ -207,17 +246,15 @@ def start_fanout(
     """Start source, hourly and keyword counts as three independent queries.
 
     Each query reads its own copy of the stream and keeps its own
-    checkpoint, so one failing leaves the others running.
+    checkpoint, so one failing leaves the others running. Sources and hours
+    are few and served from memory, words from files.
     """
-    builders = {
-        "source": lambda s: running_source_counts(s),
-        "hour": lambda s: running_hourly_volume(s),
-        "word": lambda s: running_keyword_counts(s, stopwords),
-    }
-    return {
-        kind: publish(build(stream_factory()), names[kind], f"{checkpoint_root}/{kind}", available_now)
-        for kind, build in builders.items()
+    small = {"source": running_source_counts(stream_factory()), "hour": running_hourly_volume(stream_factory())}
+    started = {
+        kind: publish(counts, names[kind], f"{checkpoint_root}/{kind}", available_now) for kind, counts in small.items()
     }
+    words = running_keyword_counts(stream_factory(), stopwords)
+    return started | {"word": publish_table(words, names["word"], f"{checkpoint_root}/word", available_now)}
 
 
 def fanout_result(spark: SparkSession, names: dict[str, str]) -> DataFrame:

@@ -1,9 +1,7 @@
 """Stream readers for the article archive, the landing folder and stored fetches.
 
 Every reader takes a fixed schema (no inference) and a folder that new files
-are committed into. File names carry meaning (the landed file of an article),
-so archive and landing folders are laid out as ``file_name=<name>/`` partition
-directories and the partition column restores the name on every row.
+are committed into, or a table kept as a single file.
 
 ``max_files_per_trigger`` bounds the files admitted per micro-batch. Running
 counts do not depend on it; watermark-driven results do, since the watermark
@@ -12,10 +10,15 @@ advances between micro-batches.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ..sources import files
 from ..sources.landed import decode_lines
+from ..sources.sinks import FILE_NAME_SUFFIX
 from ..sources.tables import ARCHIVE_SCHEMA, PAYLOADS_SCHEMA
 
 
@@ -26,10 +29,17 @@ def _reader(spark: SparkSession, max_files_per_trigger: int | None):
     return reader
 
 
-def article_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed archive rows (file_name, source, title, url, ts) from Parquet files in ``folder``."""
-    stream = _reader(spark, max_files_per_trigger).schema(ARCHIVE_SCHEMA).parquet(folder)
-    return stream.select(*ARCHIVE_SCHEMA.fieldNames())
+def _table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
+    reader = _reader(spark, max_files_per_trigger).schema(schema)
+    if files.is_file(spark, path):  # streams read folders, so a single file is picked out of its own
+        path, name = path.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(path).select(*schema.fieldNames())
+
+
+def article_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed archive rows (file_name, source, title, url, ts) from the Parquet file or folder at ``path``."""
+    return _table_stream(spark, path, ARCHIVE_SCHEMA, max_files_per_trigger)
 
 
 def landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,11 +50,25 @@ def landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     row: missing fields are null, numbers keep their JSON text, a line that
     is not a JSON object gives an all-null row and empty lines give none.
     """
-    lines = _reader(spark, max_files_per_trigger).schema("value string, file_name string").text(folder)
-    return decode_lines(lines.select("file_name", F.col("value").alias("line")), keep=("file_name",))
+    lines = _reader(spark, max_files_per_trigger).option("pathGlobFilter", f"*{FILE_NAME_SUFFIX}").text(folder)
+    named = lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    return decode_lines(named, keep=("file_name",))
+
+
+def lay_out_by_file(articles: DataFrame, folder: str) -> str:
+    """Write an archive as one stream file per landed file, in the order they landed.
+
+    For replays whose result depends on which files share a trigger. A stream
+    takes files by modification time; storage without settable times keeps the
+    order in which they were written.
+    """
+    spark = articles.sparkSession
+    articles.repartition("file_name").write.partitionBy("file_name").parquet(folder)
+    paths = files.matching(spark, f"{folder}/file_name=*/part-*")
+    files.order_by_time(spark, paths, int(time.time() * 1000) - 1000 * (len(paths) + 10))
+    return folder
 
 
-def payload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored fetch rows from Parquet files in ``folder``."""
-    stream = _reader(spark, max_files_per_trigger).schema(PAYLOADS_SCHEMA).parquet(folder)
-    return stream.select(*PAYLOADS_SCHEMA.fieldNames())
+def payload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stored fetch rows from the Parquet file or folder at ``path``."""
+    return _table_stream(spark, path, PAYLOADS_SCHEMA, max_files_per_trigger)
