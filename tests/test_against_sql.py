@@ -39,6 +39,7 @@ CASES = {
     "landing_lag": (archive_jobs.landing_lag, archive_sql.LANDING_LAG_SQL),
     "story_sightings": (archive_jobs.story_sightings, archive_sql.STORY_SIGHTINGS_SQL),
     "compact_archive": (archive_jobs.compact_archive, archive_sql.COMPACT_ARCHIVE_SQL),
+    "keyword_burst_sources": (keyword_jobs.keyword_burst_sources, keyword_sql.KEYWORD_BURST_SOURCES_SQL),
     "landed_duplicates": (archive_jobs.landed_duplicates, archive_sql.LANDED_DUPLICATES_SQL),
     "cross_source_stories": (archive_jobs.cross_source_stories, archive_sql.CROSS_SOURCE_STORIES_SQL),
     "source_lead": (archive_jobs.source_lead, archive_sql.SOURCE_LEAD_SQL),

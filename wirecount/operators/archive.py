@@ -64,11 +64,10 @@ def archive_quality(articles: DataFrame) -> DataFrame:
 
 
 def with_lag(articles: DataFrame) -> DataFrame:
-    """Rows with source and ts, with ``lag``: file landing time minus ts, in seconds."""
-    lag = (file_time_ms(F.col("file_name")) / F.lit(1000.0)) - (F.unix_micros("ts") / F.lit(1e6))
-    return articles.where(F.col("source").isNotNull() & F.col("ts").isNotNull()).select(
-        "source", lag.cast("double").alias("lag")
-    ).where(F.col("lag").isNotNull())
+    """Rows with source and ts, with ``lag``: file landing time minus ts, in seconds; null for other file names."""
+    lag_us = file_time_ms(F.col("file_name")) * 1000 - F.unix_micros("ts")
+    timed = articles.where(F.col("source").isNotNull() & F.col("ts").isNotNull())
+    return timed.select("source", (lag_us / F.lit(1e6)).alias("lag"))
 
 
 def _lower_median(lags: DataFrame, n: DataFrame, bucket_s: float) -> DataFrame:
@@ -123,8 +122,9 @@ def landing_lag(articles: DataFrame, late_after_s: int = LATE_AFTER_S, bucket_s:
         F.avg("lag").alias("avg_lag"),
         (F.count(F.when(F.col("lag") > late_after_s, True)) / F.count(F.lit(1))).alias("late_share"),
     )
-    medians = _lower_median(lags, stats.select("source", "n"), bucket_s)
-    return stats.join(medians, "source").select(
+    known = lags.where(F.col("lag").isNotNull())
+    medians = _lower_median(known, known.groupBy("source").agg(F.count(F.lit(1)).alias("n")), bucket_s)
+    return stats.join(medians, "source", "left").select(
         "source",
         "n",
         "min_lag",

@@ -27,10 +27,9 @@ FROM s GROUP BY source
 LANDING_LAG_SQL = r"""
 WITH l AS (
   SELECT source,
-         CAST(regexp_extract(file_name, '^feed-(\d+)\.jsonl$', 1) AS BIGINT) / 1000.0
-           - epoch_us(ts) / 1e6 AS lag
+         (TRY_CAST(regexp_extract(file_name, '^feed-(\d+)\.jsonl$', 1) AS BIGINT) * 1000 - epoch_us(ts)) / 1e6 AS lag
   FROM articles
-  WHERE source IS NOT NULL AND ts IS NOT NULL AND regexp_matches(file_name, '^feed-(\d+)\.jsonl$')
+  WHERE source IS NOT NULL AND ts IS NOT NULL
 )
 SELECT source, count(*) AS n, CAST(min(lag) AS DOUBLE) AS min_lag, CAST(max(lag) AS DOUBLE) AS max_lag,
        CAST(avg(lag) AS DOUBLE) AS avg_lag,

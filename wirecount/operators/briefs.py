@@ -40,7 +40,7 @@ MIN_KEYWORDS = 3
 PROMPT_TEMPLATE = (
     "These keywords lead today's headlines, most frequent first: %s. "
     "Write one plain paragraph of at most 80 words that names at least three "
-    "distinct storylines they suggest. No lists, no headings."
+    "distinct storylines they suggest."
 )
 OFFLINE_TEMPLATE = (
     "Keyword digest, made without a language model: the most frequent "

@@ -137,3 +137,18 @@ tok AS (SELECT unnest(regexp_extract_all(lower(replace(title, chr(304), 'i' || c
 SELECT word, count(*) AS count FROM tok
 WHERE word NOT IN (SELECT word FROM stopwords) GROUP BY word
 """
+
+
+# The sources that carried each spiking keyword on the day of its spike.
+KEYWORD_BURST_SOURCES_SQL = f"""
+WITH spikes AS ({KEYWORD_SPIKES_SQL}),
+w AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS day, source, timezone('UTC', ts) AS ts,
+         unnest(regexp_extract_all(lower(title), '[a-z]{{4,}}')) AS word
+  FROM articles WHERE ts IS NOT NULL AND source IS NOT NULL
+),
+c AS (SELECT day, word, source, min(ts) AS first_ts, count(*) AS count FROM w GROUP BY ALL)
+SELECT c.day, c.word, source, CAST(rank() OVER (PARTITION BY c.day, c.word ORDER BY first_ts) AS INTEGER) AS position,
+       first_ts, c.count
+FROM c JOIN spikes s ON c.day = s.day AND c.word = s.word
+"""

@@ -1,9 +1,8 @@
 """Headline keywords: tokenising, stopword removal, counts and rankings.
 
 One token rule serves every query (see :mod:`wirecount.functions.text`).
-Stopwords are removed with an anti join against a broadcast copy of the
-stopword table; the broadcast is taken only after a row count proves the
-table small. Counting always runs as partial aggregation before the shuffle,
+Stopwords are removed with an anti join, for which Spark broadcasts the stopword
+table as long as its size in bytes allows. Counting always runs as partial aggregation before the shuffle,
 so a frequent word costs one partial row per task, not one row per use.
 """
 
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import MIN_KEYWORD_LEN, broadcast_if_small, letter_runs
+from ..functions.text import MIN_KEYWORD_LEN, letter_runs
 from ..functions.timeparts import hour_start, utc_day
 
 
@@ -31,8 +30,8 @@ def long_tokens(
 
 
 def stopword_set(stopwords: DataFrame) -> DataFrame:
-    """Distinct stopwords, broadcast when provably small."""
-    return broadcast_if_small(stopwords.select("word").where(F.col("word").isNotNull()).distinct())
+    """Distinct stopwords."""
+    return stopwords.select("word").where(F.col("word").isNotNull()).distinct()
 
 
 def drop_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -107,13 +106,9 @@ def with_day(articles: DataFrame) -> DataFrame:
     return articles.where(F.col("ts").isNotNull()).withColumn("day", utc_day(F.col("ts")))
 
 
-def earliest_day(articles: DataFrame):
-    """The earliest UTC day with a timed row, as a Python date (None if none).
-
-    One scalar aggregate; comparing against it as a literal keeps the
-    callers' plans free of joins against a one-row table.
-    """
-    return with_day(articles).agg(F.min("day")).first()[0]
+def earliest_day(articles: DataFrame) -> Column:
+    """The earliest UTC day with a timed row, as a scalar subquery (null if none)."""
+    return with_day(articles).agg(F.min("day")).scalar()
 
 
 def daily_word_counts(articles: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -158,7 +153,7 @@ def keyword_trends(articles: DataFrame, stopwords: DataFrame, k: int = 10) -> Da
         )
         .withColumn("rise", F.col("today") - F.col("yesterday"))
         .where(F.col("rise") > 0)
-        .where(F.col("day") > F.lit(first_day).cast("date"))
+        .where(F.col("day") > first_day)
     )
     order = [F.col("rise").desc(), F.col("word").asc()]
     return top_k_per_group(rises, ["day"], k, order).select(
@@ -182,7 +177,7 @@ def keyword_spikes(
     base = (F.coalesce(F.sum("count").over(w), F.lit(0)) / F.lit(float(days))).alias("base")
     with_base = counts.select("day", "word", "count", base)
     spikes = (
-        with_base.where(F.date_sub(F.col("day"), days) >= F.lit(first_day).cast("date"))
+        with_base.where(F.date_sub(F.col("day"), days) >= first_day)
         .where((F.col("count") >= min_count) & (F.col("count") >= F.lit(factor) * F.col("base")))
         .select(
             "day",
@@ -291,12 +286,14 @@ def keyword_cooccurrence(
     )
     # Each round reads these two tables again, so they are written once to
     # the checkpoint folder; that also fixes the row ids for every round.
-    occurrences = keywords(ided, stopwords, keep=("row_id",)).distinct().checkpoint()
+    # Repeats are dropped inside each title, where no shuffle is needed.
+    words = F.explode(F.array_distinct(letter_runs(F.col("title"), MIN_KEYWORD_LEN))).alias("word")
+    occurrences = drop_stopwords(ided.select("row_id", words), stopwords).checkpoint()
     doc_freq = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("df")).checkpoint()
     start = doc_freq.orderBy(F.col("df").desc()).limit(first_candidates).agg(F.min("df")).first()[0]
     t = max(int(start or 1), 1)
     while True:
-        heavy = broadcast_if_small(doc_freq.where(F.col("df") >= t).select("word"))
+        heavy = doc_freq.where(F.col("df") >= t).select("word")
         counts = _pair_counts(occurrences.join(heavy, "word", "left_semi")).checkpoint()
         if t == 1 or counts.where(F.col("titles") >= t).limit(k).count() >= k:
             break
@@ -357,16 +354,17 @@ def approx_distinct_keywords(articles: DataFrame, stopwords: DataFrame, rsd: flo
     )
 
 
-def approx_top_keywords(articles: DataFrame, stopwords: DataFrame, support: float = 0.001) -> DataFrame:
-    """Keywords holding at least ``support`` of all keyword occurrences, with counts.
+def approx_top_keywords(
+    articles: DataFrame, stopwords: DataFrame, support: float = 0.001, tracked: int = 20_000
+) -> DataFrame:
+    """Keywords holding about ``support`` of all keyword occurrences or more, with approximate counts.
 
-    Counting is a partial aggregate: each task keeps one counter per word it
-    has seen and spills when they exceed memory, so a large vocabulary is
-    handled without a bound on task memory. The counts are exact, which is
-    within any error allowance; the total comes from the same counts.
+    A frequent-items sketch of ``tracked`` words is kept per task and merged, so
+    memory is bounded however large the vocabulary. Its counts are off by less than
+    4 / ``tracked`` of all occurrences. Words are listed from three quarters of
+    ``support``: halfway between what must be listed and what must not.
     """
-    counts = word_counts(articles, stopwords)
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.where(F.col("count") >= F.lit(support * total)).select(
-        "word", "count"
-    )
+    heavy = F.expr(f"approx_top_k(word, {int(2 / support)}, {tracked})").alias("heavy")
+    counted = keywords(articles, stopwords, keep=()).agg(heavy, F.count(F.lit(1)).alias("total"))
+    listed = counted.select("total", F.inline("heavy"))
+    return listed.where(F.col("count") >= 0.75 * support * F.col("total")).select(F.col("item").alias("word"), "count")

@@ -62,17 +62,17 @@ def busiest_hours(articles: DataFrame, k: int = 10) -> DataFrame:
 def hourly_series_filled(articles: DataFrame) -> DataFrame:
     """Every hour from the first to the last with rows; zero where empty.
 
-    The hour grid is generated from the range's two ends, a one-row
-    aggregate, and left-joined with the hourly counts; both sides hold one
-    row per hour, never one per article.
+    The grid is generated from the range's two ends, first by days, then by
+    hours, so that one stray time far off makes many rows but no huge array. It is
+    left-joined with the hourly counts; both sides hold one row per hour.
     """
     counts = hourly_counts(articles)
-    bounds = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    grid = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(
-            F.sequence(F.unix_micros("lo"), F.unix_micros("hi"), F.lit(HOUR_US))
-        ).alias("us")
-    ).select(F.timestamp_micros("us").alias("hour"))
+    bounds = counts.agg(F.unix_micros(F.min("hour")).alias("lo"), F.unix_micros(F.max("hour")).alias("hi"))
+    days = bounds.where(F.col("lo").isNotNull()).select(
+        "hi", F.explode(F.sequence("lo", "hi", F.lit(24 * HOUR_US))).alias("from")
+    )
+    hours = days.select("hi", F.explode(F.sequence("from", F.col("from") + 23 * HOUR_US, F.lit(HOUR_US))).alias("us"))
+    grid = hours.where(F.col("us") <= F.col("hi")).select(F.timestamp_micros("us").alias("hour"))
     return grid.join(counts, "hour", "left").select(
         "hour", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")
     )

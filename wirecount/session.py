@@ -6,13 +6,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library relies on: UTC rendering of event times and adaptive
-# execution so shuffle partition counts follow the data size.
+# Settings the library relies on: UTC rendering of event times, adaptive
+# execution so shuffle partition counts follow the data size, and batches of
+# bounded size wherever long texts go to Python.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
