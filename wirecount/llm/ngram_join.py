@@ -236,15 +236,23 @@ def ngram_classes(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
     first = stored(linkable.groupBy(*check).agg(F.min("id").alias("first")), "first")
     sets = linkable.join(first, check).filter("id = first").drop("first", *check)
 
-    rare = sets.select("id", F.explode("rare").alias("gram"))
-    met = rare.groupBy("gram").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).filter("lowest != highest")
-    meetings = stored(rare.join(stored(met, "met"), "gram"), "meetings")
+    rare = sets.select("id", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("place", "gram"))
+    met = rare.groupBy("gram").agg(
+        F.min("id").alias("lowest"), F.max("id").alias("highest"), F.min("n").alias("smallest")
+    ).filter("lowest != highest")
+    # A set leaves where it shows so late that even the smallest one there would have too little in common with it.
+    smallest = F.greatest("smallest", F.ceil(F.col("n") * percent / 100))
+    rest = F.col("n") - F.col("place")
+    meetings = stored(
+        rare.join(stored(met, "met"), "gram").withColumn("rest", rest).filter(_enough(rest, F.col("n"), smallest, percent)),
+        "meetings",
+    )
 
     ends = meetings.select(F.explode(F.array("lowest", "highest")).alias("a"), F.col("id").alias("b"))
     pairs = ends.filter("a != b").distinct()
     sets = stored(sets.drop("rare").join(meetings.select("id").distinct(), "id", "left_semi"), "sets")
     links = stored(verify_pairs(pairs, sets, docs, levels, n, percent), "links")
-    links = links.union(verify_pairs(_still_apart(meetings, components(links)), sets, docs, levels, n, percent))
+    links = links.union(verify_pairs(_still_apart(meetings, components(links), percent), sets, docs, levels, n, percent))
 
     classes = components(links).withColumnRenamed("id", "first")
     named = stored(first.join(classes, "first", "left").select(*check, F.coalesce("component", "first").alias("component_id")), "classes")
@@ -254,23 +262,33 @@ def ngram_classes(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
     )
 
 
-def _still_apart(meetings: DataFrame, classes: DataFrame) -> DataFrame:
+def _enough(common, n, other, percent: int):
+    """Whether sets of ``n`` and ``other`` n-grams are similar enough if they have ``common`` ones in common."""
+    return common * (100 + percent) >= (n + other) * percent
+
+
+def _still_apart(meetings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs that meet at an n-gram but are not of one class yet.
 
     The most common class of a meeting is not paired within itself, so the pairs
-    are those of its few other documents.
+    are those of its few other documents. Where two sets have their first n-gram in
+    common, no more can follow than the shorter rest; pairs for which that is too
+    little are left out.
     """
     classed = stored(
-        meetings.join(classes, "id", "left").select("gram", "id", F.coalesce("component", "id").alias("class")), "classed"
+        meetings.join(classes, "id", "left")
+        .select("gram", "id", "n", "rest", F.coalesce("component", "id").alias("class")), "classed",
     )
     main = classed.groupBy("gram").agg(
         F.mode("class").alias("main"), F.min("class").alias("low"), F.max("class").alias("high")
     ).filter("low != high").select("gram", "main")
     apart = stored(classed.join(stored(main, "main"), "gram").filter("class != main"), "apart")
-    other = classed.select("gram", F.col("id").alias("other"), F.col("class").alias("other_class"))
+    other = classed.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "rest", "class")])
+    possible = _enough(F.least("rest", "other_rest"), F.col("n"), F.col("other_n"), percent)
+    unpaired = F.expr("class != other_class and (other_class = main or id < other_id)")
     return (
-        apart.join(other, "gram").filter("class != other_class and (other_class = main or id < other)")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        apart.join(other, (apart["gram"] == other["gram"]) & unpaired & possible)
+        .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
     )
 
 
