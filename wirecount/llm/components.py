@@ -33,7 +33,8 @@ def components(links: DataFrame) -> DataFrame:
 def _hang(edges: DataFrame, moved: F.Column) -> DataFrame:
     """Hang the ``moved`` neighbours of each id, and the id itself, on the smallest id among them all."""
     least = stored(edges.groupBy(F.col("id").alias("_id")).agg(F.least(F.min("to"), F.first("id")).alias("_least")), "least")
-    neighbours = edges.filter(moved).join(least, F.col("id") == F.col("_id")).select(F.col("to").alias("id"), F.col("_least").alias("to"))
+    neighbours = edges.filter(moved).join(least, F.col("id") == F.col("_id"))
+    neighbours = neighbours.select(F.col("to").alias("id"), F.col("_least").alias("to"))
     return neighbours.union(least.select(F.col("_id"), F.col("_least"))).filter("id != to").distinct()
 
 

@@ -237,7 +237,8 @@ def _search(matcher: Broadcast, last: bool):
                 if last:
                     columns |= _summary(words, runs, offsets, item_ids)
                 else:
-                    columns |= {"text": part["text"], "item_ids": item_ids, "runs": pa.array(runs, pa.list_(pa.list_(pa.int64())))}
+                    passed_on = pa.array(runs, pa.list_(pa.list_(pa.int64())))
+                    columns |= {"text": part["text"], "item_ids": item_ids, "runs": passed_on}
                 yield pa.record_batch(list(columns.values()), list(columns))
 
     return search
@@ -274,7 +275,9 @@ def is_contaminated(one_in: int = CONTAMINATED_ONE_IN) -> F.Column:
     return (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, one_in: int = CONTAMINATED_ONE_IN) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, one_in: int = CONTAMINATED_ONE_IN
+) -> DataFrame:
     """``docs`` without contaminated documents; the others keep their rows and texts as they are.
 
     Works where documents lie: the text travels through the search, so no join is needed.

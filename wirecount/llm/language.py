@@ -144,8 +144,9 @@ def train_languages(texts: dict[str, list[str]], seed: int = 1) -> LanguageModel
         return LanguageModel(languages, feature, transition)
     for _ in range(EPOCHS):
         # Neighbours in one order share a language, in the other they seldom do.
+        mixed = random.permutation(len(halves)).tolist()
         together = sorted(random.permutation(len(halves)).tolist(), key=lambda k: halves[k][0])
-        chains = [order[i:i + 2] for order in (together, random.permutation(len(halves)).tolist()) for i in range(0, len(order), 2)]
+        chains = [order[i:i + 2] for order in (together, mixed) for i in range(0, len(order), 2)]
         random.shuffle(chains)
         for i in range(0, len(chains), BATCH_CHAINS):
             _learn(feature, transition, [[halves[k] for k in chain] for chain in chains[i:i + BATCH_CHAINS]])
@@ -187,9 +188,8 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     order = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
     known = docs.filter(F.col(language).isNotNull() & F.col(key).isNotNull())
     # A bounded number of ids for each language; their texts are fetched where they lie.
-    chosen = (
-        known.select(key, language).withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= TRAINING_TEXTS).select(key)
-    )
+    numbered = known.select(key, language).withColumn("_n", F.row_number().over(order))
+    chosen = numbered.filter(F.col("_n") <= TRAINING_TEXTS).select(key)
     rows = (
         known.join(F.broadcast(chosen.distinct()), key, "left_semi")
         .select(language, F.substring(text, 1, TRAINING_CHARACTERS).alias("text"), F.xxhash64(key).alias("order")).collect()
@@ -212,7 +212,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_slices(batch["text"]):
-                best, score, spans = _languages_of(shared.value, data, offsets, batch["lettered"].slice(row, end - row).to_numpy(False))
+                lettered = batch["lettered"].slice(row, end - row).to_numpy(False)
+                best, score, spans = _languages_of(shared.value, data, offsets, lettered)
                 columns = {
                     "key": batch["key"].slice(row, end - row),
                     "lang_pred": pa.array(names[best], pa.string()),
@@ -248,9 +249,8 @@ def _languages_of(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, l
     last = np.append(start, len(language))[1:] - 1
     text = np.searchsorted(words.first, start, "right") - 1
     spans: list[list] = [[] for _ in lettered]
-    for k, a, b, name in zip(
-        text.tolist(), (words.start[start] - offsets[text]).tolist(), (words.end[last] - offsets[text]).tolist(), language[start].tolist()
-    ):
+    begin, end = words.start[start] - offsets[text], words.end[last] - offsets[text]
+    for k, a, b, name in zip(*(x.tolist() for x in (text, begin, end, language[start]))):
         spans[k].append((a, b, name))
     return best, score, spans
 

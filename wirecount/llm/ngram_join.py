@@ -86,9 +86,8 @@ def frequency_levels(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _count_rows(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch(
-        [pa.array(list(blocks), pa.int32()), pa.array([x.tobytes() for x in blocks.values()], pa.binary())], ["block", "counts"]
-    )
+    counts = pa.array([x.tobytes() for x in blocks.values()], pa.binary())
+    yield pa.record_batch([pa.array(list(blocks), pa.int32()), counts], ["block", "counts"])
 
 
 def _ordered(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -99,7 +98,8 @@ def _ordered(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
 def _sketch(grams: np.ndarray) -> bytes:
     """How many n-grams fall to each of n/8 to n/4 buckets; see :func:`_may_link`."""
     size = 1 << max(4, math.ceil(math.log2(max(1, len(grams) / 8))))
-    return np.minimum(np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size), 255).astype(np.uint8).tobytes()
+    counts = np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
 def _may_link(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -> bool:
@@ -186,7 +186,7 @@ def verify_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, levels: Bro
 
     similar_size = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     sized = pairs.join(described("a"), "a").join(described("b"), "b").filter(similar_size)
-    left = stored(sized.mapInArrow(sift, StructType([*both.fields, StructField("n_b", sized.schema["n_b"].dataType)])), "pairs")
+    left = stored(sized.mapInArrow(sift, StructType([*both.fields, sized.schema["n_b"]])), "pairs")
     # Written, so that Spark knows how few they are and need not move the texts.
     needed = stored(left.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "needed")
 
@@ -206,8 +206,10 @@ def verify_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, levels: Bro
     dealt = left.join(many, "a", "left").select(
         "a", "b", F.pmod(F.xxhash64("b"), F.coalesce("tries", F.lit(1))).alias("trie")
     )
-    walkers = dealt.select("a", "trie").distinct().join(grams.withColumnRenamed("id", "a"), "a").withColumn("b", F.lit(None).cast(kind))
-    met = dealt.join(grams.withColumnRenamed("id", "b"), "b")
+    columns = ["a", "trie", "b", "grams"]
+    walkers = dealt.select("a", "trie").distinct().join(grams.withColumnRenamed("id", "a"), "a")
+    walkers = walkers.withColumn("b", F.lit(None).cast(kind)).select(columns)
+    met = dealt.join(grams.withColumnRenamed("id", "b"), "b").select(columns)
 
     def walk(group: pa.Table) -> pa.Table:
         other = group["b"].to_pylist()
@@ -219,7 +221,7 @@ def verify_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, levels: Bro
         }
         return group.select(["a", "b"]).take(pa.array(sorted(links), pa.int64()))
 
-    return walkers.select("a", "trie", "b", "grams").union(met.select("a", "trie", "b", "grams")).groupBy("a", "trie").applyInArrow(walk, both)
+    return walkers.union(met).groupBy("a", "trie").applyInArrow(walk, both)
 
 
 def ngram_classes(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -255,11 +257,10 @@ def ngram_classes(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
     links = links.union(verify_pairs(_still_apart(meetings, components(links), percent), sets, docs, levels, n, percent))
 
     classes = components(links).withColumnRenamed("id", "first")
-    named = stored(first.join(classes, "first", "left").select(*check, F.coalesce("component", "first").alias("component_id")), "classes")
-    return described.join(named, check, "left").select(
-        F.col("id").alias(key), "n_shingles",
-        F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
-    )
+    named = first.join(classes, "first", "left").select(*check, F.coalesce("component", "first").alias("class"))
+    linked = (F.col("n_shingles") > 0) & F.col("id").isNotNull()
+    component = F.when(linked, F.col("class")).otherwise(F.col("id")).alias("component_id")
+    return described.join(stored(named, "classes"), check, "left").select(F.col("id").alias(key), "n_shingles", component)
 
 
 def _enough(common, n, other, percent: int):

@@ -160,7 +160,8 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, key: str = "doc_id", text: str = "text",
+    docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+    key: str = "doc_id", text: str = "text",
 ) -> DataFrame:
     """Pack every text of ``docs``; one row per piece, with its sequence and its place there.
 
