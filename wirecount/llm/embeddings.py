@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .components import components
-from .tables import read, stored
+from .tables import read, sample_of, stored
 
 DIRECTIONS = 4
 SAMPLE_VECTORS = 4096
@@ -113,7 +113,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def leading_directions(vectors: DataFrame) -> dict[int, np.ndarray]:
     """Principal directions of a bounded sample, by the number of components."""
-    sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).select("vector").collect()
+    sample = sample_of(vectors, SAMPLE_VECTORS, "id").select("vector").collect()
     by_size: dict[int, list] = {}
     for row in sample:
         by_size.setdefault(len(row.vector), []).append(row.vector)
@@ -143,7 +143,8 @@ def grid_blocks(vectors: DataFrame, directions: dict[int, np.ndarray], epsilon:
                 places = _places(_matrix(part["vector"]), directions)
                 cells = pa.array(list(np.floor(places / epsilon).astype(np.int32)), pa.list_(pa.int32()))
                 yield pa.record_batch(
-                    [*part.columns, cells, pa.array(list(places), pa.list_(pa.float64()))], [*part.schema.names, "cell", "place"]
+                    [*part.columns, cells, pa.array(list(places), pa.list_(pa.float64()))],
+                    [*part.schema.names, "cell", "place"],
                 )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +182,8 @@ def near_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
     """Pairs of blocks (``a`` <= ``b``) whose bounds come within ``epsilon``, found by the cells they touch."""
 
     def touched(side: str, margin: float) -> DataFrame:
-        bounds = blocks.select("label", "size", F.col("block").alias(side), F.col("low").alias(f"low_{side}"), F.col("high").alias(f"high_{side}"))
+        own = [F.col(c).alias(name) for c, name in (("block", side), ("low", f"low_{side}"), ("high", f"high_{side}"))]
+        bounds = blocks.select("label", "size", *own)
         for k in range(2):
             cells = [
                 F.floor((F.col(f"{end}_{side}")[k] + sign * margin) / epsilon) for end, sign in (("low", -1), ("high", 1))
@@ -233,7 +235,8 @@ def link_vectors(
     content = ["ids", "copies", "places", "vectors"]
     pairs = near_blocks(blocks, epsilon)
     for side in ("a", "b"):
-        pairs = pairs.join(blocks.select(F.col("block").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in content]), side)
+        named = [F.col(c).alias(f"{c}_{side}") for c in content]
+        pairs = pairs.join(blocks.select(F.col("block").alias(side), *named), side)
     links = stored(pairs.mapInArrow(join, "id long, links long, reached long"), "links")
     classes = components(links.select(F.col("id").alias("a"), F.col("reached").alias("b")))
     found = stored(

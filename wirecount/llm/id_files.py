@@ -32,13 +32,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import work_path
-from .tables import read
+from .tables import read, sample_of
 from .tokenizing import encoder
 
 SEGMENT_BYTES = 1 << 20
 END_ID = 2
 
-# The dictionary is trained on the openings of this many documents, chosen by a hash of their text.
+# The dictionary is trained on the openings of about this many documents, chosen by a hash of their key.
 SAMPLE_TEXTS = 1000
 SAMPLE_CHARACTERS = 4000
 DICTIONARY_BYTES = 64 << 10
@@ -52,7 +52,9 @@ def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> byte
         return b"".join(samples)[:size]
 
 
-def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, key: str = "doc_id", text: str = "text") -> None:
+def write_ids(
+    docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, key: str = "doc_id", text: str = "text"
+) -> None:
     """Encode every text, append ``end_id`` and write the ids to ``path``. A null text is an empty one."""
     spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
@@ -62,7 +64,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID,
     def serialised(content: str) -> bytes:
         return np.frombuffer(encoder(tokenizer).ids(content) + end, "<u4").astype(id_type).tobytes()
 
-    chosen = texts.orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS).select(F.substring("text", 1, SAMPLE_CHARACTERS))
+    chosen = sample_of(texts, SAMPLE_TEXTS, "key").select(F.substring("text", 1, SAMPLE_CHARACTERS))
     dictionary = train_dictionary([serialised(r[0]) for r in chosen.collect()])
     digest = hashlib.sha256(dictionary).hexdigest()
 
