@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from .tables import read
+from .tables import read, sample_of
 from .words import SPACED, byte_ngrams, find_words, text_slices
 
 TRAINING_TEXTS = 4000
@@ -67,7 +67,8 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     shift = np.uint64(64 - BITS)
     word = np.where(repeats, 0, (words.hash >> shift).astype(np.int64))
     previous = np.concatenate([[np.uint64(0)], words.hash[:-1]]).astype(np.uint64)[:len(words.hash)]
-    pair = np.where(repeats, 1, ((words.hash * np.uint64(3) + previous) * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int64))
+    pair = (words.hash * np.uint64(3) + previous) * np.uint64(0x9E3779B97F4A7C15) >> shift
+    pair = np.where(repeats, 1, pair.astype(np.int64))
     ngrams = byte_ngrams(data, NGRAM, BITS)
     # One list per text: its n-grams, then its words, then its pairs.
     length, n_words = np.diff(offsets), np.diff(words.first)
@@ -121,8 +122,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label
         odds = float(np.log(share / (1 - share)))
         return QualityModel(np.zeros(1 << BITS, np.float32), odds, odds)
     # A few more than needed, since some texts are too long or missing.
-    halves = [known.filter(F.col(label) == x).orderBy(F.xxhash64(key)).limit(TRAINING_TEXTS * 3 // 5) for x in (0, 1)]
-    chosen = F.broadcast(halves[0].union(halves[1]))  # bounded by TRAINING_TEXTS
+    halves = [sample_of(known.filter(F.col(label) == x), TRAINING_TEXTS * 3 // 5, key) for x in (0, 1)]
+    chosen = F.broadcast(halves[0].union(halves[1]))  # about TRAINING_TEXTS
     rows = (
         docs.filter(F.length("text") <= TRAINING_CHARACTERS).join(chosen, key)
         .select(F.col(label).alias("label"), "text", F.xxhash64(key).alias("order")).collect()
