@@ -6,10 +6,11 @@ judges every finding by its length, its changes between kinds of characters, how
 much of it dictionary words cover, whether it is part of a path or address, and
 the words around it.
 
-The forest is trained by Spark on labelled findings, a bounded number of each label
-(:data:`TRAINING_FINDINGS`), and becomes a SQL expression: texts are judged where
-they lie, without a shuffle. Without labels of both kinds there is nothing to tell
-apart, and a finding's score is the label known, or 1 if none is.
+The forest is trained by Spark on the labelled findings of a bounded number of
+documents (:data:`TRAINING_TEXTS`), the same whatever the size of the corpus, and
+becomes a SQL expression: texts are judged where they lie, without a shuffle.
+Without labels of both kinds there is nothing to tell apart, and a finding's score
+is the label known, or 1 if none is.
 
 Missing and empty texts have no findings. A finding that occurs twice in a text is
 two findings. Control characters 1 and 2 in a text read as blanks.
@@ -24,7 +25,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read
+from .tables import read, sample_of
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{16,}+"
 SECRET_FROM = 0.5
@@ -47,7 +48,7 @@ DICTIONARY = (
     "value", "version", "video", "world", "your",
 )
 
-TRAINING_FINDINGS = 2000
+TRAINING_TEXTS = 20_000
 TREES = 15
 DEPTH = 4
 SEED = 7
@@ -70,7 +71,8 @@ def findings_in(text: Column) -> Column:
             F.left(F.substring_index(part, "\x02", -1), F.lit(CONTEXT)).alias("after"),
         )
 
-    return F.coalesce(F.transform(F.slice(parts, 2, F.size(parts)), finding), F.array().cast("array<struct<value:string,before:string,after:string>>"))
+    none = F.array().cast("array<struct<value: string, before: string, after: string>>")
+    return F.coalesce(F.transform(F.slice(parts, 2, F.size(parts)), finding), none)
 
 
 def features_of(finding: Column) -> dict[str, Column]:
@@ -78,13 +80,14 @@ def features_of(finding: Column) -> dict[str, Column]:
     value, before, after = (finding.getField(n) for n in ("value", "before", "after"))
     length = F.length(value).cast("double")
     rest = F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")
+    in_path = before.rlike(r"[.:@%&?#\\/]$|://\S*$") | after.rlike(r"^[.@\\/][A-Za-z0-9]") | value.contains("/")
     return {
         "length": length,
         "changes": F.regexp_count(value, F.lit(_CHANGE)) / length,
         "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
         "distinct": F.size(F.array_distinct(F.split(value, ""))) / length,
         "covered": 1 - F.length(rest) / length,
-        "in_path": (before.rlike(r"[.:@%&?#\\/]$|://\S*$") | after.rlike(r"^[.@\\/][A-Za-z0-9]") | value.contains("/")).cast("double"),
+        "in_path": in_path.cast("double"),
         "named": before.rlike(rf"(?i)({'|'.join(CREDENTIAL_NAMES)})\W*$").cast("double"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("double"),
         "words_near": F.regexp_count(before, F.lit(r"\p{L}{2,}")).cast("double"),
@@ -134,12 +137,11 @@ def known_labels(finding: Column) -> Column:
 
 
 def train_forest(labelled: DataFrame) -> str | float:
-    """Learn from ``finding`` structs with a ``label`` (1 credential, 0 not, null unknown)."""
-    parts = [
-        labelled.filter(F.col("label") == label).orderBy(F.xxhash64("finding")).limit(TRAINING_FINDINGS) for label in (0.0, 1.0)
-    ]
-    # One small partition, so that the forest does not depend on how the corpus is cut.
-    sample = parts[0].union(parts[1]).coalesce(1).select("label", *[c.alias(n) for n, c in features_of(F.col("finding")).items()]).cache()
+    """Learn from a bounded number of ``finding`` structs with a ``label`` (1 credential, 0 not, null unknown)."""
+    # One partition, so that the forest does not depend on how the corpus is cut.
+    features = [c.alias(n) for n, c in features_of(F.col("finding")).items()]
+    known = labelled.filter("label is not null").select("label", *features)
+    sample = known.repartition(1).sortWithinPartitions("label", *FEATURES).cache()
     labels = [r.label for r in sample.select("label").distinct().collect()]
     if len(labels) < 2:
         sample.unpersist()
@@ -150,9 +152,9 @@ def train_forest(labelled: DataFrame) -> str | float:
     return model.toDebugString
 
 
-def forest_of(docs: DataFrame, text: str = "text") -> str | float:
-    """A forest trained on the findings of ``docs`` whose label is beyond doubt."""
-    findings = docs.select(F.explode(findings_in(F.col(text))).alias("finding"))
+def forest_of(docs: DataFrame, key: str = "doc_id", text: str = "text") -> str | float:
+    """A forest trained on the findings of a sample of ``docs`` whose label is beyond doubt."""
+    findings = sample_of(docs, TRAINING_TEXTS, key).select(F.explode(findings_in(F.col(text))).alias("finding"))
     return train_forest(findings.withColumn("label", known_labels(F.col("finding"))))
 
 
