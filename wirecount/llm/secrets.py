@@ -6,11 +6,12 @@ judges every finding by its length, its changes between kinds of characters, how
 much of it dictionary words cover, whether it is part of a path or address, and
 the words around it.
 
-The forest is trained by Spark on the labelled findings of a bounded number of
-documents (:data:`TRAINING_TEXTS`), the same whatever the size of the corpus, and
-becomes a SQL expression: texts are judged where they lie, without a shuffle.
-Without labels of both kinds there is nothing to tell apart, and a finding's score
-is the label known, or 1 if none is.
+Findings of a known kind have their label as score. The forest, which judges all
+others, is trained by Spark on a bounded number of findings of each label
+(:data:`TRAINING_FINDINGS`), drawn from all documents so that rare credentials
+count, and becomes a SQL expression: texts are judged where they lie, without a
+shuffle. Without labels of both kinds there is nothing to learn, and findings of
+no known kind count as credentials.
 
 Missing and empty texts have no findings. A finding that occurs twice in a text is
 two findings. Control characters 1 and 2 in a text read as blanks.
@@ -25,7 +26,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read, sample_of
+from .tables import read, sample_of, stored
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{16,}+"
 SECRET_FROM = 0.5
@@ -48,7 +49,7 @@ DICTIONARY = (
     "value", "version", "video", "world", "your",
 )
 
-TRAINING_TEXTS = 20_000
+TRAINING_FINDINGS = 2000
 TREES = 15
 DEPTH = 4
 SEED = 7
@@ -95,11 +96,15 @@ def features_of(finding: Column) -> dict[str, Column]:
 
 
 def score_of(finding: Column, forest: str | float) -> Column:
-    """The share of trees that take a finding for a credential."""
+    """The label of a finding where it is known, else the share of trees that take it for a credential.
+
+    A number in place of the forest is the score of every finding.
+    """
     if isinstance(forest, float):
         return F.lit(forest)
     features = features_of(finding)
-    return _average([_tree_column(tree, features) for tree in forest.split("\n  Tree ")[1:]])
+    trees = [_tree_column(tree, features) for tree in forest.split("\n  Tree ")[1:]]
+    return F.coalesce(known_labels(finding), _average(trees) if trees else F.lit(1.0))
 
 
 def _average(columns: list[Column]) -> Column:
@@ -137,15 +142,16 @@ def known_labels(finding: Column) -> Column:
 
 
 def train_forest(labelled: DataFrame) -> str | float:
-    """Learn from a bounded number of ``finding`` structs with a ``label`` (1 credential, 0 not, null unknown)."""
-    # One partition, so that the forest does not depend on how the corpus is cut.
-    features = [c.alias(n) for n, c in features_of(F.col("finding")).items()]
-    known = labelled.filter("label is not null").select("label", *features)
-    sample = known.repartition(1).sortWithinPartitions("label", *FEATURES).cache()
-    labels = [r.label for r in sample.select("label").distinct().collect()]
+    """Learn from rows of ``label`` (1 credential, 0 not), the features and ``draw``, a hash that picks the rows to learn from.
+
+    A forest without trees if only one label occurs, 1 if there are no rows.
+    """
+    labels = [r.label for r in labelled.select("label").distinct().collect()]
     if len(labels) < 2:
-        sample.unpersist()
-        return labels[0] if labels else 1.0
+        return "" if labels else 1.0
+    parts = [sample_of(labelled.filter(F.col("label") == label), TRAINING_FINDINGS, "draw") for label in (0.0, 1.0)]
+    # One partition, so that the forest does not depend on how the corpus is cut.
+    sample = parts[0].union(parts[1]).drop("draw").repartition(1).sortWithinPartitions("label", *FEATURES).cache()
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, featureSubsetStrategy="sqrt")
     model = forest.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample))
     sample.unpersist()
@@ -153,9 +159,15 @@ def train_forest(labelled: DataFrame) -> str | float:
 
 
 def forest_of(docs: DataFrame, key: str = "doc_id", text: str = "text") -> str | float:
-    """A forest trained on the findings of a sample of ``docs`` whose label is beyond doubt."""
-    findings = sample_of(docs, TRAINING_TEXTS, key).select(F.explode(findings_in(F.col(text))).alias("finding"))
-    return train_forest(findings.withColumn("label", known_labels(F.col("finding"))))
+    """A forest trained on findings of ``docs`` whose label is beyond doubt."""
+    found = docs.select(F.col(key).alias("key"), F.posexplode(findings_in(F.col(text))).alias("number", "finding"))
+    finding = F.col("finding")
+    labelled = found.select(
+        known_labels(finding).alias("label"), *[c.alias(n) for n, c in features_of(finding).items()],
+        F.xxhash64("key", "number", "finding").alias("draw"),
+    )
+    # Written once, without the findings themselves: texts are searched a single time for counts and samples.
+    return train_forest(stored(labelled.filter("label is not null"), "labelled_findings"))
 
 
 def scan(docs: DataFrame, forest: str | float, key: str = "doc_id", text: str = "text") -> DataFrame:
