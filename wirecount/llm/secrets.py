@@ -49,6 +49,15 @@ DICTIONARY = (
     "value", "version", "video", "world", "your",
 )
 
+# How keys of well-known services, and signed tokens, begin.
+KEY_FORMAT = (
+    r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[opsur]_[A-Za-z0-9]{16}|github_pat_|glpat-|xox[abeoprs]-|[rs]k_(?:live|test)_|sk-[A-Za-z0-9_-]{16}"
+    r"|AIza[A-Za-z0-9_-]{30}|npm_[A-Za-z0-9]{20}|hf_[A-Za-z0-9]{20}|eyJ[A-Za-z0-9_-]{10})"
+)
+# Words and numbers joined by signs, as in names, dates and UUIDs.
+_WORD = r"(?:(?:[A-Z]?[a-z]++|[A-Z]++)[0-9]{0,4}+|[0-9]++)"
+WORDY = rf"^[+/_-]*+{_WORD}(?:[+/_-]++{_WORD})*+[+/_-]*+$|^[0-9A-Fa-f]{{8}}(?:-[0-9A-Fa-f]{{4}}){{3}}-[0-9A-Fa-f]{{12}}$"
+
 TRAINING_FINDINGS = 2000
 TREES = 15
 DEPTH = 4
@@ -57,7 +66,8 @@ SEED = 7
 _KINDS = ("[a-z]", "[A-Z]", "[0-9]", "[+/_-]")
 _CHANGE = "|".join(f"(?<={a})(?={b})" for a in _KINDS for b in _KINDS if a != b)
 
-FEATURES = ("length", "changes", "digits", "distinct", "covered", "in_path", "named", "assigned", "words_near")
+# Labels follow from names and assignments, so the forest does not see those: it would only learn that bare keys are harmless.
+FEATURES = ("length", "changes", "digits", "distinct", "covered", "in_path", "words_near")
 
 
 def findings_in(text: Column) -> Column:
@@ -81,7 +91,11 @@ def features_of(finding: Column) -> dict[str, Column]:
     value, before, after = (finding.getField(n) for n in ("value", "before", "after"))
     length = F.length(value).cast("double")
     rest = F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")
-    in_path = before.rlike(r"[.:@%&?#\\/]$|://\S*$") | after.rlike(r"^[.@\\/][A-Za-z0-9]") | value.contains("/")
+    # Slashes and dots alone make no path: keys in base64 and signed tokens have them too.
+    in_path = (
+        before.rlike(r"://\S*$|[A-Za-z]{3,}[.@#\\]$") & ~before.rlike(r"eyJ[\w-]+\.(?:[\w-]+\.)?$")
+        | after.rlike(r"^(?:\.[a-z]{2,4}[0-9]?(?![\w-])|@[\w-]+\.\w)") | value.rlike("(?:^|/)[A-Z]?[a-z]{3,}/|/[A-Z]?[a-z]{3,}$")
+    )
     return {
         "length": length,
         "changes": F.regexp_count(value, F.lit(_CHANGE)) / length,
@@ -89,8 +103,6 @@ def features_of(finding: Column) -> dict[str, Column]:
         "distinct": F.size(F.array_distinct(F.split(value, ""))) / length,
         "covered": 1 - F.length(rest) / length,
         "in_path": in_path.cast("double"),
-        "named": before.rlike(rf"(?i)({'|'.join(CREDENTIAL_NAMES)})\W*$").cast("double"),
-        "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("double"),
         "words_near": F.regexp_count(before, F.lit(r"\p{L}{2,}")).cast("double"),
     }
 
@@ -131,14 +143,22 @@ def _tree_column(text: str, features: dict[str, Column]) -> Column:
 
 
 def known_labels(finding: Column) -> Column:
-    """Labels that need no forest: 1 for a value assigned to a credential's name, 0 for plain numbers, paths and bare words.
+    """Labels that need no forest: 1 for known key formats and random-looking values given to a credential's name or a
+    user in an address, 0 for plain numbers, paths, names and words.
 
     Null for everything between, which is what the forest is for.
     """
+    value, before, after = (finding.getField(n) for n in ("value", "before", "after"))
     features = features_of(finding)
-    named, assigned = features["named"] == 1, features["assigned"] == 1
-    plain = finding.getField("value").rlike("^[0-9]+$") | (features["in_path"] == 1) | (features["covered"] > 0.5)
-    return F.when(named & assigned & ~plain, 1.0).when(plain | ~(named | assigned), 0.0)
+    given = before.rlike(rf"(?i)(?:{'|'.join(CREDENTIAL_NAMES)})[\"'`\]]*\s*(?:=>?|:=?)\s*[\"'`]?$")
+    login = before.rlike(r"://[^\s/@]*:$") & after.startswith("@")
+    plain = value.rlike(WORDY) | (features["covered"] > 0.5)
+    path = (features["in_path"] == 1) & ~(given & before.rlike(r"[?&;][\w.-]+=$"))
+    return (
+        F.when(value.rlike(KEY_FORMAT) | login, 1.0)
+        .when(plain | path, 0.0)
+        .when(given, 1.0)
+    )
 
 
 def train_forest(labelled: DataFrame) -> str | float:
