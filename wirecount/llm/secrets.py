@@ -1,7 +1,8 @@
 """Find credentials in texts, and tell them from harmless look-alikes with a random forest.
 
 A finding is a run of 16 or more letters, digits and ``+ / _ -`` with a digit among
-the first 200. Numbers, hashes in links and generated names look the same, so a forest
+the first 200, or the whole value, quoted or up to the next blank, that is assigned to
+a credential's name, whatever its length and signs. Numbers, hashes in links and generated names look the same, so a forest
 judges every finding by its length, its changes between kinds of characters, how
 much of it dictionary words cover, whether it is part of a path or address, and
 the words around it.
@@ -14,12 +15,13 @@ shuffle. Without labels of both kinds there is nothing to learn, and findings of
 no known kind count as credentials.
 
 Missing and empty texts have no findings. A finding that occurs twice in a text is
-two findings. Control characters 1 and 2 in a text read as blanks.
+two findings.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -28,10 +30,12 @@ from pyspark.sql import functions as F
 
 from .tables import read, sample_of, stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{16,}+"
 SECRET_FROM = 0.5
 REDACTED = "[secret removed]"
 
+# Credentials that do not occur by chance: removed wherever they are repeated.
+UNLIKELY = r"^(?=.*\p{L})(?=.*[^\p{L}\s]).{8,}$"
+
 # Characters looked at on either side of a finding.
 CONTEXT = 60
 
@@ -40,6 +44,25 @@ CREDENTIAL_NAMES = (
     "access", "api", "auth", "bearer", "cert", "credential", "key", "passphrase", "passwd", "password", "pin", "private",
     "pwd", "secret", "session", "signature", "token",
 )
+# The end of a credential's name and an assignment to it. Bounded, so that it can stand in a look-behind.
+_GIVEN = rf"(?i:{'|'.join(CREDENTIAL_NAMES)})[\"'`\]]{{0,2}}[ \t]{{0,3}}(?:=>?|:=?)[ \t]{{0,3}}"
+# Cheap look-behinds come first: most positions fail there.
+_AFTER = r"(?<=[=:]>?[ \t]{0,3}"
+_QUOTED = "|".join(rf"(?<={q}){_AFTER}{q})(?<={_GIVEN}{q})(?:\\.|[^{q}\\\n])++(?={q})" for q in "\"'`")
+# Up to the next blank or parameter of an address, without closing signs.
+_UNQUOTED = (
+    rf"{_AFTER})(?<={_GIVEN})(?![\"'`=>:\s])(?:(?!&[\w.-]{{1,40}}=|[\"'`.,;:!?)\]}}>]{{0,4}}(?:\s|\z))\S)++"
+)
+_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{16,}+"
+CANDIDATE = rf"(?<=[=:]|[=:>\"'` \t][>\"'` \t])(?:{_QUOTED}|{_UNQUOTED})|{_RUN}"
+
+# Those whose values people choose: words and short numbers too.
+PASSWORD_NAMES = ("passphrase", "passwd", "password", r"\bpin", "pwd")
+# Values that stand for another or for none.
+PLACEHOLDER = (
+    r"(?i)^(?:none|null|nil|true|false|undefined|required|optional|str|string|int|integer|bytes|bool|\W*|x+|<.*>?|\$\{?\w+\}?|\{+.*\}*|%\w"
+    r"|[a-z_]+(?:\.[a-z_]+)*[(\[].*|(?:self|os|process|config|settings)\..*)$"
+)
 # Words that names, paths and placeholders are made of.
 DICTIONARY = (
     "archive", "article", "build", "cache", "change", "class", "client", "config", "content", "data", "default", "demo",
@@ -70,20 +93,35 @@ _CHANGE = "|".join(f"(?<={a})(?={b})" for a in _KINDS for b in _KINDS if a != b)
 FEATURES = ("length", "changes", "digits", "distinct", "covered", "in_path", "words_near")
 
 
-def findings_in(text: Column) -> Column:
-    """The findings of a text in order: structs of ``value``, ``before`` and ``after``."""
-    marked = F.regexp_replace(F.translate(text, "\x01\x02", "  "), f"({CANDIDATE})", "\x01$1\x02")
-    parts = F.when(text.rlike(CANDIDATE), F.split(marked, "\x01")).otherwise(F.array(text))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed a single time, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def finding(part: Column, k: Column) -> Column:
+
+def _pieces(text: Column) -> Column:
+    """A struct of the ``values`` of a text's findings and the texts ``around`` them, one more."""
+    some = text.rlike(CANDIDATE)
+    values = F.when(some, F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    return F.struct(values.alias("values"), F.when(some, F.split(text, CANDIDATE)).otherwise(F.array(text)).alias("around"))
+
+
+def _findings(pieces: Column) -> Column:
+    values, around = pieces["values"], pieces["around"]
+
+    def finding(value: Column, k: Column) -> Column:
+        # What comes before may begin within the finding before.
+        before = F.concat(F.right(F.coalesce(F.get(values, k - 1), F.lit("")), F.lit(CONTEXT)), F.get(around, k))
         return F.struct(
-            F.substring_index(part, "\x02", 1).alias("value"),
-            F.right(F.substring_index(F.get(parts, k), "\x02", -1), F.lit(CONTEXT)).alias("before"),
-            F.left(F.substring_index(part, "\x02", -1), F.lit(CONTEXT)).alias("after"),
+            value.alias("value"), F.right(before, F.lit(CONTEXT)).alias("before"),
+            F.left(F.get(around, k + 1), F.lit(CONTEXT)).alias("after"),
         )
 
-    none = F.array().cast("array<struct<value: string, before: string, after: string>>")
-    return F.coalesce(F.transform(F.slice(parts, 2, F.size(parts)), finding), none)
+    return F.transform(values, finding)
+
+
+def findings_in(text: Column) -> Column:
+    """The findings of a text in order: structs of ``value``, ``before`` and ``after``."""
+    return _once(_pieces(text), _findings)
 
 
 def features_of(finding: Column) -> dict[str, Column]:
@@ -114,9 +152,11 @@ def score_of(finding: Column, forest: str | float) -> Column:
     """
     if isinstance(forest, float):
         return F.lit(forest)
-    features = features_of(finding)
-    trees = [_tree_column(tree, features) for tree in forest.split("\n  Tree ")[1:]]
-    return F.coalesce(known_labels(finding), _average(trees) if trees else F.lit(1.0))
+    trees = forest.split("\n  Tree ")[1:]
+    if not trees:
+        return F.coalesce(known_labels(finding), F.lit(1.0))
+    features = F.struct(*[c.alias(n) for n, c in features_of(finding).items()])
+    return F.coalesce(known_labels(finding), _once(features, lambda x: _average([_tree_column(tree, x) for tree in trees])))
 
 
 def _average(columns: list[Column]) -> Column:
@@ -126,7 +166,7 @@ def _average(columns: list[Column]) -> Column:
     return total / len(columns)
 
 
-def _tree_column(text: str, features: dict[str, Column]) -> Column:
+def _tree_column(text: str, features: Column) -> Column:
     """A tree as Spark prints it, as nested conditions."""
     lines = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|(Else)|Predict: (\S+)", text))
 
@@ -150,13 +190,19 @@ def known_labels(finding: Column) -> Column:
     """
     value, before, after = (finding.getField(n) for n in ("value", "before", "after"))
     features = features_of(finding)
-    given = before.rlike(rf"(?i)(?:{'|'.join(CREDENTIAL_NAMES)})[\"'`\]]*\s*(?:=>?|:=?)\s*[\"'`]?$")
+    given = before.rlike(rf"{_GIVEN}[\"'`]?$")
+    password = before.rlike(rf"(?i)(?:{'|'.join(PASSWORD_NAMES)})[\"'`\]]{{0,2}}[ \t]{{0,3}}(?:=>?|:=?)[ \t]{{0,3}}[\"'`]?$")
+    # Prose, or a type, a constant or a variable in code, says nothing secret.
+    empty = value.rlike(PLACEHOLDER) | (before.rlike(r":[ \t]+$") & value.rlike(r"^\p{L}+$"))
     login = before.rlike(r"://[^\s/@]*:$") & after.startswith("@")
     plain = value.rlike(WORDY) | (features["covered"] > 0.5)
     path = (features["in_path"] == 1) & ~(given & before.rlike(r"[?&;][\w.-]+=$"))
     return (
         F.when(value.rlike(KEY_FORMAT) | login, 1.0)
+        .when(given & empty, 0.0)
+        .when(password & (features["covered"] <= 0.5), 1.0)
         .when(plain | path, 0.0)
+        .when(given & ~value.rlike(r"^(?=.*[0-9])(?=.*\p{L})\S{6,}$"), None)
         .when(given, 1.0)
     )
 
@@ -197,11 +243,22 @@ def scan(docs: DataFrame, forest: str | float, key: str = "doc_id", text: str =
 
 
 def redact(docs: DataFrame, forest: str | float, text: str = "text") -> DataFrame:
-    """``docs`` with :data:`REDACTED` in place of every credential; all else stays as it is."""
-    secrets = F.filter(findings_in(F.col(text)), lambda x: score_of(x, forest) >= SECRET_FROM)
-    values = F.array_distinct(F.transform(secrets, lambda x: x.getField("value")))
-    clean = F.aggregate(values, F.col(text), lambda rest, value: F.replace(rest, value, F.lit(REDACTED)))
-    return docs.withColumn(text, F.when(F.col(text).rlike(CANDIDATE), clean).otherwise(F.col(text)))
+    """``docs`` with :data:`REDACTED` in place of every credential; all else stays as it is.
+
+    A credential too long and mixed to be there by chance is removed wherever the text repeats it.
+    """
+
+    def clean(x: Column, secret: Column) -> Column:
+        shown = F.transform(x["values"], lambda v, k: F.concat(F.when(F.get(secret, k), REDACTED).otherwise(v), F.get(x["around"], k + 1)))
+        rest = F.concat(F.get(x["around"], F.lit(0)), F.array_join(shown, ""))
+        known = F.array_distinct(F.filter(x["values"], lambda v, k: F.get(secret, k) & v.rlike(UNLIKELY)))
+        return F.aggregate(known, rest, lambda rest, value: F.replace(rest, value, F.lit(REDACTED)))
+
+    def judge(x: Column) -> Column:
+        return F.transform(_findings(x), lambda finding: score_of(finding, forest) >= SECRET_FROM)
+
+    cleaned = _once(_pieces(F.col(text)), lambda x: _once(judge(x), lambda secret: clean(x, secret)))
+    return docs.withColumn(text, F.when(F.col(text).rlike(CANDIDATE), cleaned).otherwise(F.col(text)))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
