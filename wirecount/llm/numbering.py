@@ -1,4 +1,4 @@
-"""Gapless numbers within groups, without one task ever holding a whole group."""
+"""Gapless numbers within groups or in order, without one task ever holding a whole group."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .tables import stored
+
 # Rows sorted together; larger groups are dealt to more buckets.
 ROWS_PER_BUCKET = 100_000
 
@@ -34,3 +36,29 @@ def number_within(rows: DataFrame, group: str, row_id: str, name: str) -> DataFr
         .withColumn(name, (F.col("_place") + F.col("_before")).cast("long"))
         .drop("_bucket", "_place", "_group", "_b", "_before")
     )
+
+
+def number_in_order(rows: DataFrame, name: str, *order: F.Column) -> DataFrame:
+    """Add ``name``: 0, 1, 2 ... over all rows in the given order, which should leave no ties.
+
+    ``rows`` should be a written table: it is read once to sample the order and
+    once to sort. Each task sorts one range of the order; the rows of the ranges
+    before it are added afterwards. Result rows come from a written table.
+    """
+    size = rows.agg(F.count(F.lit(1))).first()[0]
+    ranges = max(1, math.ceil(size / ROWS_PER_BUCKET))
+    # The generated id holds the number of the range above bit 33 and the place in it below.
+    placed = stored(
+        rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()),
+        "ordered",
+    )
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(part.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))  # one row for 100,000
+        .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    )
+    return (
+        placed.join(offsets, part == F.col("_range"))
+        .withColumn(name, place + F.col("_before")).drop("_at", "_range", "_before")
+    )

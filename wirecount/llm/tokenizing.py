@@ -16,8 +16,10 @@ import re
 import sys
 from array import array
 
-# Pieces remembered per worker; the memory is cleared when it is full.
-REMEMBERED = 1_000_000
+# Bytes of pieces and results remembered per worker; the memory is cleared when it is full.
+REMEMBERED_BYTES = 20 << 20
+# What an entry takes besides its piece and result.
+_ENTRY_BYTES = 100
 
 _SPACE = r"\t-\r \x85\xa0"
 _PIECE = rf"[^\W_]+|(?:[^\w{_SPACE}]|_)+"
@@ -44,17 +46,19 @@ def _keeps_space(settings: dict) -> bool | None:
     return None
 
 
-class _Memory(dict):
-    """Results of ``encode`` by piece."""
+class Memory(dict):
+    """Results of ``encode`` by piece, in bounded memory."""
 
     def __init__(self, encode) -> None:
         super().__init__()
-        self._encode = encode
+        self._encode, self._held = encode, 0
 
     def __missing__(self, piece: str):
-        if len(self) >= REMEMBERED:
+        if self._held >= REMEMBERED_BYTES:
             self.clear()
+            self._held = 0
         found = self[piece] = self._encode(piece)
+        self._held += sys.getsizeof(piece) + sys.getsizeof(found) + _ENTRY_BYTES
         return found
 
 
@@ -88,8 +92,8 @@ class TextEncoder:
         if self._keeps is not None:
             self._pieces = re.compile(_PIECES[self._keeps]).findall
             self._spans = re.compile(_SPANS[self._keeps]).findall
-        self._ids = _Memory(lambda piece: little_endian(self._whole(piece)))
-        self._counts = _Memory(lambda piece: len(self._whole(piece)))
+        self._ids = Memory(lambda piece: little_endian(self._whole(piece)))
+        self._counts = Memory(lambda piece: len(self._whole(piece)))
 
     def _cut(self, text: str) -> list[str] | None:
         if self._keeps is None or any(x in text for x in self._special):
