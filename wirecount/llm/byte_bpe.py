@@ -38,7 +38,7 @@ from .tokenizing import Memory
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # States kept per worker, about 1 KB each.
-MAX_STATES = 150_000
+MAX_STATES = 120_000
 
 # Ids decoded at a time.
 CHUNK_IDS = 1 << 16
@@ -172,11 +172,14 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if missing := [x for x in range(256) if bytes([x]) not in ranks]:
             raise ValueError(f"{len(missing)} single bytes are no tokens")
-        merges = Merges(ranks)
-        transducer, self._tokens = Transducer(merges), merges.token
-        self._ids = Memory(lambda piece: transducer.ids(piece.encode()))
+        self._ranks, self._tokens = ranks, {rank: token for token, rank in ranks.items()}
+        self._ids = Memory(lambda piece: self._transducer.ids(piece.encode()))
         self._pieces = regex.compile(pattern).findall
 
+    @functools.cached_property
+    def _transducer(self) -> Transducer:
+        return Transducer(Merges(self._ranks))  # made by the first text to encode: decoding does without
+
     def encode(self, text: str) -> bytes:
         ids = self._ids
         return b"".join([ids[x] for x in self._pieces(text)])
