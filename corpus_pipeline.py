@@ -30,8 +30,8 @@ from wirecount.llm.tables import read, stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     labels = read(spark, folder, "labels", "doc_id", "quality").filter(~quality.held_out())
-    rows = docs.select(F.struct("*").alias("_row"), "text")
-    scored = quality.score_quality(rows, quality.learn_quality(docs, labels), keep_text=False)
+    rows = docs.select(F.struct("*").alias("_row"))
+    scored = quality.score_quality(rows, quality.learn_quality(docs, labels), "_row.text")
     return scored.filter(F.col("score") >= quality.GOOD_FROM).select("_row.*")
 
 

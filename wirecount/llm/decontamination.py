@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from .tables import read, stored
-from .words import ALPHANUMERIC, Words, find_words, text_slices
+from .words import ALPHANUMERIC, Words, find_words, text_column, text_slices
 
 WINDOW_WORDS = 13
 # A document counts as contaminated from this share of hit words: one in twenty.
@@ -194,34 +194,38 @@ def find_contamination(
     """For each document: ``key``, ``n_words``, ``n_hit``, ``item_ids`` (strings, sorted) and ``spans``.
 
     ``spans`` are the byte ranges (start, end) of matching passages in the UTF-8
-    text, merged and in order.
+    text, merged and in order. If ``key`` is a struct, ``text`` may be one of its
+    fields (``key.field``); it then travels only once.
     """
+    inside = text.startswith(f"{key}.")
+    text_at = f"key.{text[len(key) + 1:]}" if inside else "text"
     blocks = list(_blocks(items, item_key, item_text)) or [[]]
     found = docs.select(
-        F.col(key).alias("key"), F.col(text).alias("text"),
+        F.col(key).alias("key"), *([] if inside else [F.col(text).alias("text")]),
         F.lit(None).cast("array<string>").alias("item_ids"), F.lit(None).cast("array<array<long>>").alias("runs"),
     )
     kind = StructType([StructField("key", docs.schema[key].dataType)])
     for number, block in enumerate(blocks):
         last = number == len(blocks) - 1
         matcher = docs.sparkSession.sparkContext.broadcast(Matcher(block, window))
-        schema = StructType(kind.fields + StructType.fromDDL(_FOUND if last else _PASSED_ON).fields)
-        found = found.mapInArrow(_search(matcher, last), schema)
+        passed_on = _MATCHES if inside else f"text string, {_MATCHES}"
+        schema = StructType(kind.fields + StructType.fromDDL(_FOUND if last else passed_on).fields)
+        found = found.mapInArrow(_search(matcher, last, text_at), schema)
         if not last:
             found = stored(found, "contamination")
     return found.withColumnRenamed("key", key)
 
 
 _FOUND = "n_words long, n_hit long, item_ids array<string>, spans array<array<long>>"
-_PASSED_ON = "text string, item_ids array<string>, runs array<array<long>>"
+_MATCHES = "item_ids array<string>, runs array<array<long>>"
 
 
-def _search(matcher: Broadcast, last: bool):
+def _search(matcher: Broadcast, last: bool, text: str):
     """One pass over documents: adds a block's matches to those of earlier blocks."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch["text"]):
+            for row, end, data, offsets in text_slices(text_column(batch, text)):
                 part = batch.slice(row, end - row)
                 words = find_words(data, offsets, ALPHANUMERIC)
                 names: list[set[str]] = [set(x or ()) for x in part["item_ids"].to_pylist()]
@@ -238,7 +242,8 @@ def _search(matcher: Broadcast, last: bool):
                     columns |= _summary(words, runs, offsets, item_ids)
                 else:
                     passed_on = pa.array(runs, pa.list_(pa.list_(pa.int64())))
-                    columns |= {"text": part["text"], "item_ids": item_ids, "runs": passed_on}
+                    columns |= {"text": part["text"]} if text == "text" else {}
+                    columns |= {"item_ids": item_ids, "runs": passed_on}
                 yield pa.record_batch(list(columns.values()), list(columns))
 
     return search
@@ -282,8 +287,8 @@ def decontaminate(
 
     Works where documents lie: the text travels through the search, so no join is needed.
     """
-    rows = docs.select(F.struct("*").alias("_row"), "text")
-    found = find_contamination(rows, items, window, key="_row")
+    rows = docs.select(F.struct("*").alias("_row"))
+    found = find_contamination(rows, items, window, key="_row", text="_row.text")
     return found.filter(~is_contaminated(one_in)).select("_row.*")
 
 

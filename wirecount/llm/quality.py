@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from .tables import read, sample_of
-from .words import SPACED, byte_ngrams, find_words, text_slices
+from .words import SPACED, byte_ngrams, find_words, text_column, text_slices
 
 TRAINING_TEXTS = 4000
 TRAINING_CHARACTERS = 20_000
@@ -37,6 +37,8 @@ NGRAM = 4
 DIMENSIONS = 8
 EPOCHS = 8
 LEARNING_RATE = 0.5
+# Text scored at a time: a byte has several features, which take about 80 times its size.
+SCORED_BYTES = 1 << 18
 # Scores of at least this count as good.
 GOOD_FROM = 0.3
 
@@ -134,20 +136,22 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep_text: bool = True) -> DataFrame:
-    """``docs``, with or without their texts, and ``score``: the probability that a text is of good quality."""
+    """``docs``, with or without their texts, and ``score``: the probability that a text is of good quality.
+
+    ``text`` may be a field of a struct column (``struct.field``), which is then kept.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.scores(data, offsets) for _, _, data, offsets in text_slices(batch["_text"])]
-            kept = [n for n in batch.schema.names if n != "_text"]
-            yield pa.record_batch(
-                [*(batch[n] for n in kept), pa.array(np.concatenate([np.zeros(0), *scores]))], [*kept, "score"]
-            )
-
-    kept = docs.drop("score", *[] if keep_text else [text])
-    schema = StructType([*kept.schema.fields, StructField("score", DoubleType())])
-    return docs.select(*kept.columns, F.col(text).alias("_text")).mapInArrow(score, schema)
+            slices = text_slices(text_column(batch, text), SCORED_BYTES)
+            scores = [shared.value.scores(data, offsets) for _, _, data, offsets in slices]
+            yield pa.record_batch([*(batch[n] for n in names), pa.array(np.concatenate([np.zeros(0), *scores]))], [*names, "score"])
+
+    docs = docs.drop("score")
+    kept = docs if keep_text else docs.drop(text)
+    names = kept.columns
+    return docs.mapInArrow(score, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
 
 
 def held_out(key: str = "doc_id") -> F.Column:

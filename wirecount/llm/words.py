@@ -73,8 +73,14 @@ class Words:
     hash: np.ndarray
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a text column into (first row, end row, bytes, text offsets in them); null counts as empty."""
+def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
+    """A column by its name, or as ``struct.field`` one inside a struct column."""
+    outer, _, inner = name.partition(".")
+    return batch[outer].field(inner) if inner else batch[outer]
+
+
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a text column into (first row, end row, bytes, text offsets in them) of about ``size`` bytes; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.fill_null("").cast(pa.large_string())
@@ -85,7 +91,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(body, np.uint8) if body is not None and body.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 
