@@ -141,6 +141,22 @@ def test_poll_that_arrives_in_two_triggers_lands_whole(spark, tmp_path):
     }
 
 
+def test_poll_whose_fetches_come_days_apart_lands_whole(spark, tmp_path):
+    sink = IngestSink(str(tmp_path))
+    for number, day in enumerate((1, 4, 9)):
+        row = (number, 77, f"s{number}", datetime(2026, 3, day), feed(f"title {number}"), None)
+        sink.write_batch(spark.createDataFrame([row], tables.PAYLOADS_SCHEMA), number)
+    with open(f"{sink.landing}/feed-77.jsonl", encoding="utf-8") as file:
+        assert [json.loads(x)["title"] for x in file] == ["title 0", "title 1", "title 2"]
+
+
+def test_object_store_folders_are_understood(spark):
+    settings = {"access_key": "made-up", "secret_key": "made-up", "region": "eu-west-1"}
+    files, path = sinks.opened("s3a://bucket/landing", settings)
+    assert (files.type_name, files.region, path) == ("s3", "eu-west-1", "bucket/landing")
+    assert sinks.opened("/landing", settings)[0].type_name == "local"
+
+
 def test_streaming_ingest_equals_batch_ingest(spark, folder):
     got = spark_rows(stream_jobs.stream_ingest_polls(spark, folder))
     want = spark_rows(ingest_jobs.ingest_polls(spark, folder))

@@ -17,7 +17,9 @@ from ..operators.dashboard import panels
 from ..session import configure_streams, work_path
 from ..sources import sinks, tables
 from ..streaming import jobs
+from ..streaming.history import DailyCounts
 from ..streaming.ingest import IngestSink
+from ..streaming.news import NewStories, WireCopies
 from ..streaming.sources import article_stream, landed_stream, lay_out_by_file, payload_stream
 
 
@@ -59,7 +61,7 @@ def stream_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
     root, articles = _start(spark, folder, "stream_keyword_counts")
     name = _fresh("word_counts")
     counts = jobs.running_keyword_counts(articles, tables.stopwords(spark, folder))
-    jobs.run_to_end([jobs.publish_table(counts, name, root, available_now=True)])
+    jobs.run_to_end([jobs.publish_table(counts, name, root, ["word"], available_now=True)])
     return spark.table(name).select("word", "count")
 
 
@@ -165,3 +167,27 @@ def stream_ingest_polls(spark: SparkSession, folder: str) -> DataFrame:
     fetches = payload_stream(spark, tables.table_path(folder, "payloads"))
     jobs.run_to_end([sink.start(fetches, f"{root}/checkpoint", available_now=True)])
     return sink.articles(spark).select("payload_id", "poll_id", "source", "pos", "title", "url", "ts")
+
+
+def stream_new_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """Each story once, in the file that first brought it."""
+    root, articles = _start(spark, folder, "stream_new_stories")
+    news = NewStories(root)
+    jobs.run_to_end([news.start(articles, f"{root}/checkpoint", available_now=True)])
+    return news.read(spark)
+
+
+def stream_wire_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Headlines that a second feed carried within six hours of the first."""
+    root, articles = _start(spark, folder, "stream_wire_copies")
+    copies = WireCopies(root)
+    jobs.run_to_end([copies.start(articles, f"{root}/checkpoint", available_now=True)])
+    return copies.read(spark)
+
+
+def dashboard_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Source and keyword panels at the end of each day, from counts that the stream keeps by day."""
+    root, articles = _start(spark, folder, "dashboard_history")
+    counts = DailyCounts(f"{root}/counts", tables.stopwords(spark, folder))
+    jobs.run_to_end([counts.start(articles, f"{root}/checkpoint", available_now=True)])
+    return counts.panels(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,3 +33,36 @@ def order_by_time(spark: SparkSession, paths: list[str], first_ms: int) -> None:
     for k, path in enumerate(paths):
         files, name = _opened(spark, path)
         files.setTimes(name, first_ms + 1000 * k, -1)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, sorted, without hidden ones; none if the folder does not exist."""
+    files, name = _opened(spark, folder)
+    found = [x.getPath().getName() for x in files.listStatus(name)] if files.exists(name) else []
+    return sorted(x for x in found if not x.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, name = _opened(spark, path)
+    stream = files.open(name)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all."""
+    files, name = _opened(spark, path)
+    hidden = spark._jvm.org.apache.hadoop.fs.Path(name.getParent(), f".{uuid.uuid4().hex}")
+    stream = files.create(hidden)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not files.rename(hidden, name):
+        raise OSError(f"could not write {path}")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made itself."""
+    files, name = _opened(spark, path)
+    files.delete(name, True)

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, S3FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,16 +50,35 @@ def poll_lines(articles: DataFrame) -> DataFrame:
     )
 
 
+def _object_store_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark's settings for ``s3a://`` folders, as the options that pyarrow knows them by."""
+    names = {
+        "access_key": "access.key", "secret_key": "secret.key", "session_token": "session.token",
+        "endpoint_override": "endpoint", "region": "endpoint.region",
+    }
+    settings = spark._jsc.hadoopConfiguration()
+    found = {option: settings.get(f"fs.s3a.{name}") for option, name in names.items()}
+    return {option: value for option, value in found.items() if value}
+
+
+def opened(folder: str, s3a: dict[str, str]) -> tuple[FileSystem, str]:
+    """The file system of a folder and its path there. Without keys in ``s3a``, those of the machine's role are used."""
+    scheme, _, path = folder.partition("://")
+    return (S3FileSystem(**s3a), path) if scheme == "s3a" else FileSystem.from_uri(folder)
+
+
 def write_landed_files(lines: DataFrame, folder: str) -> None:
     """Write ``folder/<file_name>`` for every ``file_name``, its lines in line order, as UTF-8.
 
     A name without lines gets no file; a name written again replaces its earlier
     file. The folder must be on storage that all executors share.
     """
-    FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1], recursive=True)
+    s3a = _object_store_settings(lines.sparkSession)
+    files, root = opened(folder, s3a)
+    files.create_dir(root, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = opened(folder, s3a)
         name = hidden = stream = None
 
         def finish() -> None:

@@ -12,8 +12,6 @@ follow only polls that are complete, as the poller writes them.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,12 +40,12 @@ class IngestSink:
         sinks.write_table(tagged, self.fetches, ["day", "batch_id"])
         stored = self._stored(spark)
         batch = stored.where(F.col("batch_id") == batch_id)
-        first, last = batch.agg(F.min("day"), F.max("day")).first()
-        if first is None:
+        polls = batch.select("poll_id").distinct()
+        # Only the days that hold fetches of these polls are read whole; most polls lie within one.
+        days = [r.day for r in stored.join(polls, "poll_id", "left_semi").select("day").distinct().collect()]
+        if not days:
             return
-        # The fetches of a poll are minutes apart, so they lie on the same day or the next.
-        near = stored.where(F.col("day").between(first - timedelta(days=1), last + timedelta(days=1)))
-        touched = near.join(batch.select("poll_id").distinct(), "poll_id", "left_semi")
+        touched = stored.where(F.col("day").isin(days)).join(polls, "poll_id", "left_semi")
         sinks.write_landed_files(sinks.poll_lines(articles_of(touched)), self.landing)
 
     def start(self, payloads: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:

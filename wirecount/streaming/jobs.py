@@ -8,12 +8,10 @@ Sinks, from the smallest result to the largest:
 
 * ``publish``: the whole result, recomputed each trigger, in a named
   in-memory table on the driver. Only for small results (sources, hours).
-* ``PublishedTable``: the same for results of any size (words): each trigger
-  writes the whole result to files, which the name then stands for.
-* ``DurableLatest``: each trigger appends the rows whose counts changed,
-  tagged with the trigger number, to a table partitioned by trigger; readers
-  take the latest row per key. Nothing is held on the driver, and a trigger
-  written twice (after a crash) replaces its own partition.
+* ``DurableLatest``: each trigger adds the rows whose counts changed to a stored
+  table that merges itself, so it stays as small as the result (see ``results``).
+  Nothing is held on the driver, and a trigger run again changes nothing.
+* ``PublishedTable``: the same under a name, for results of any size (words).
 * ``DurableClosedWindows``: windows closed by the watermark, appended once
   each into a table partitioned by day and trigger.
 """
@@ -31,7 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..functions.timeparts import utc_day
 from ..operators import keywords as kw
 from ..operators import volume
-from ..sources import files
+from .results import ResultTable, newest
 
 WATERMARK_DELAY = "3 hours"
 WINDOW_WIDTH = "1 hour"
@@ -121,47 +119,28 @@ def _replace_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-class PublishedTable:
-    """The whole result of an aggregate under a name that SQL readers can query, kept in files.
-
-    Every trigger writes the result to a folder of its own and then points the
-    name at it, so a reader sees one trigger's result, never a mixture.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType):
-        self.spark, self.name, self.path, self.schema = spark, name, path, schema
-        if earlier := files.matching(spark, f"{path}/*/_SUCCESS"):  # a restart serves what was last published
-            self._serve(earlier[-1].rsplit("/", 1)[0])
-
-    def _serve(self, folder: str) -> None:
-        self.spark.read.schema(self.schema).parquet(folder).createOrReplaceTempView(self.name)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self.path}/{batch_id:012d}"
-        batch.write.mode("overwrite").parquet(folder)
-        self._serve(folder)
-
-
-def publish_table(df: DataFrame, name: str, path: str, available_now: bool = False) -> StreamingQuery:
-    """Publish the whole result of an aggregate under ``name``, with its files and checkpoint below ``path``."""
-    table = PublishedTable(df.sparkSession, name, f"{path}/table", df.schema)
-    writer = df.writeStream.outputMode("complete").option("checkpointLocation", f"{path}/checkpoint")
-    return _start(writer.foreachBatch(table.write_batch), available_now)
+def _tagged(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("batch_id", LongType())])
 
 
 class DurableLatest:
-    """Per-trigger changed counts in a table partitioned by ``batch_id``.
+    """Running counts in a table that keeps the latest row of each key.
 
-    Runs the aggregate in update output mode: each trigger brings only the
-    keys whose counts changed, with their new running totals.
+    Runs the aggregate in update output mode: each trigger brings only the keys
+    whose counts changed, with their new running totals.
     """
 
     def __init__(self, path: str, keys: list[str]):
-        self.path = path
-        self.keys = keys
+        self.path, self.keys = path, keys
+        self._table: ResultTable | None = None
+
+    def _of(self, schema: StructType) -> ResultTable:
+        if self._table is None:
+            self._table = ResultTable(self.path, _tagged(schema), newest(self.keys, "batch_id"))
+        return self._table
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _replace_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path, ["batch_id"])
+        self._of(batch.schema).add(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def start(self, df: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         writer = (
@@ -172,13 +151,37 @@ class DurableLatest:
         return _start(writer, available_now)
 
     def latest(self, spark: SparkSession, schema: StructType, value_cols: list[str]) -> DataFrame:
-        """The latest row per key: a max over (batch_id, values), a partial aggregate."""
-        rows = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(self.path)
-        newest = F.max(F.struct("batch_id", *value_cols)).alias("newest")
-        return rows.groupBy(*self.keys).agg(newest).select(
-            *self.keys, *[F.col(f"newest.{c}").alias(c) for c in value_cols],
-            F.col("newest.batch_id").cast("long").alias("last_batch"),
-        )
+        """The latest row per key, and the trigger that wrote it."""
+        rows = self._of(schema).read(spark)
+        return rows.select(*self.keys, *value_cols, F.col("batch_id").alias("last_batch"))
+
+
+class PublishedTable(DurableLatest):
+    """The whole result of an aggregate under a name that SQL readers can query, kept in files.
+
+    After every trigger the name stands for the newest version of the table, so a
+    reader sees one trigger's result, never a mixture.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, path: str, keys: list[str], schema: StructType):
+        super().__init__(path, keys)
+        self.spark, self.name, self.schema = spark, name, schema
+        if self._of(schema).last_batch(spark) >= 0:  # a restart serves what was last published
+            self._serve()
+
+    def _serve(self) -> None:
+        # Triggers run in a session of their own, whose names readers would not see.
+        self._of(self.schema).read(self.spark).drop("batch_id").createOrReplaceTempView(self.name)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().write_batch(batch, batch_id)
+        self._serve()
+
+
+def publish_table(df: DataFrame, name: str, path: str, keys: list[str], available_now: bool = False) -> StreamingQuery:
+    """Publish an aggregate by ``keys`` under ``name``, with its files and checkpoint below ``path``."""
+    table = PublishedTable(df.sparkSession, name, f"{path}/table", keys, df.schema)
+    return table.start(df, f"{path}/checkpoint", available_now)
 
 
 class DurableClosedWindows:
@@ -254,7 +257,7 @@ def start_fanout(
         kind: publish(counts, names[kind], f"{checkpoint_root}/{kind}", available_now) for kind, counts in small.items()
     }
     words = running_keyword_counts(stream_factory(), stopwords)
-    return started | {"word": publish_table(words, names["word"], f"{checkpoint_root}/word", available_now)}
+    return started | {"word": publish_table(words, names["word"], f"{checkpoint_root}/word", ["word"], available_now)}
 
 
 def fanout_result(spark: SparkSession, names: dict[str, str]) -> DataFrame:
