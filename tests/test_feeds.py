@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wirecount.operators import feed_history, ingest
 from wirecount.sources import landed, tables
-from wirecount.sources.feeds import feed_entries, fetch_status, kept_entry_counts
+from wirecount.sources.feeds import feed_entries, fetch_status, is_malformed, kept_entry_counts
 
 NOON = dt.datetime(2026, 3, 1, 12)
 
@@ -105,3 +105,33 @@ def test_new_items_and_latency_look_at_the_first_poll(spark):
     rows = ingest.new_items_per_poll(df).orderBy("payload_id").collect()
     assert [(r.n_articles, r.n_new) for r in rows] == [(2, 1), (1, 0), (2, 1)]
     assert [(r["items"], r.min_delay_s) for r in ingest.poll_latency(df).collect()] == [(1, 3600.0)]
+
+
+WELL_FORMED = {
+    '<!DOCTYPE rss [<!ENTITY x "y">]><rss>a</rss>': True, '<!DOCTYPE rss [<!ENTITY x "y">]><rss>&x;</rss>': True,
+    '<!DOCTYPE rss [<!ENTITY x "y">]><rss>&z;</rss>': False, "<rss><a/></rss></rss>": False, "<rss>1</rss><rss></rss>": False,
+    "<rss>1</rss><rss/>": False, "<rss/>": True, "<rss/><rss/>": False, "<div><div>1</div><div/></div> <!-- </div> -->": True,
+    "<rss>1</rss> text": False, "<rss><![CDATA[</rss>]]></rss>\n": True, "<rssx><rss></rss></rssx>": True, "<rss>": False, "": False,
+}
+
+
+def well_formed(body):
+    try:
+        ET.fromstring(body.lstrip() if body.lstrip().startswith("<") else body)
+        return True
+    except ET.ParseError:
+        return False
+
+
+def test_well_formed_documents_are_told_from_others(spark):
+    bodies = list(WELL_FORMED)
+    df = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "k int, body string")
+    found = {r.k: not r.m for r in df.select("k", is_malformed(F.col("body")).alias("m")).collect()}
+    assert {b: found[k] for k, b in enumerate(bodies)} == WELL_FORMED == {b: well_formed(b) for b in bodies}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stored_documents_are_judged_as_by_an_xml_parser(spark, data_root, folder):
+    payloads = spark.read.parquet(f"{data_root}/{folder}/payloads.parquet").where("body is not null")
+    for r in payloads.select("body", is_malformed(F.col("body")).alias("malformed")).collect():
+        assert r.malformed != well_formed(r.body), r.body[:300]

@@ -137,8 +137,33 @@ def atom_link(elements: Column) -> Column:
     return F.get(candidates, F.lit(0))["href"]
 
 
+# What may stand before the root element, and after it.
+_ASIDE = r"(?:\s|<!--.*?-->|<\?.*?\?>)*+"
+_BEFORE = r"(?:\s|\x{FEFF}|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)*+"
+
+
 def ends_after_root(body: Column) -> Column:
-    """Whether only white space, comments and processing instructions follow the root element."""
-    aside = r"(?:\s|<!--.*?-->|<\?.*?\?>)*+"
-    before = r"(?:\s|\x{FEFF}|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>)*+"
-    return body.rlike(rf"(?s)\A{before}<([A-Za-z_][\w:.-]*)(?:[^>]*/>|.*</\1\s*>){aside}\z")
+    """Whether only white space, comments and processing instructions follow the root element.
+
+    Tags named like the root are counted: the first element that they close must be
+    the last one.
+    """
+    root = F.regexp_extract(body, rf"(?s)\A{_BEFORE}<([A-Za-z_][\w:.-]*)", 1)
+    tag = F.concat(F.lit(rf"(?s){_OPAQUE}|</?"), root, F.lit(r"(?=[\s/>])[^>]*>"))
+    tags = F.filter(F.regexp_extract_all(body, tag, F.lit(0)), lambda x: ~x.startswith("<!"))
+
+    def follow(depth: Column, x: Column) -> Column:
+        """Elements open after a tag; -1 once the root is closed, -2 when more follows."""
+        closed = F.when(depth <= 1, -1).otherwise(depth - 1)
+        alone = F.when(depth == 0, -1).otherwise(depth)
+        return F.when(depth < 0, -2).when(x.startswith("</"), closed).when(x.endswith("/>"), alone).otherwise(depth + 1)
+
+    nothing_after = body.rlike(rf"(?s)\A{_BEFORE}<([A-Za-z_][\w:.-]*)(?:[^>]*/>|.*</\1\s*>){_ASIDE}\z")
+    return nothing_after & (F.aggregate(tags, F.lit(0), follow) == -1)
+
+
+def without_declared_entities(body: Column) -> Column:
+    """The document without references to entities that its own DOCTYPE declares."""
+    declared = F.regexp_extract_all(F.regexp_extract(body, r"(?s)<!DOCTYPE[^>\[]*\[(.*?)\]\s*>", 1), F.lit(r"<!ENTITY\s+([\w:.-]+)\s"), 1)
+    references = F.concat(F.lit("&(?:"), F.array_join(declared, "|"), F.lit(");"))
+    return F.when(body.contains("<!ENTITY") & (F.size(declared) > 0), F.regexp_replace(body, references, F.lit(""))).otherwise(body)

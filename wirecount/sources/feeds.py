@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
-from ..functions.xmltext import atom_link, children, complete_elements, ends_after_root, first_text
+from ..functions.xmltext import (
+    atom_link,
+    children,
+    complete_elements,
+    ends_after_root,
+    first_text,
+    without_declared_entities,
+)
 
 # Columns of a fetch that travel with each of its entries.
 PAYLOAD_KEYS = ("payload_id", "poll_id", "source", "fetched_at")
@@ -110,7 +117,7 @@ def is_malformed(body: Column) -> Column:
     so what follows is checked on its own.
     """
     parsed = F.from_xml(
-        body,
+        without_declared_entities(body),
         F.lit("_corrupt_record string"),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
