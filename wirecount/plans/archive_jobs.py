@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import archive
+from ..operators.storylines import storylines as find_storylines
 from ..session import configure, work_path
 from ..sources import landed, sinks, tables
 
@@ -113,3 +116,10 @@ def landing_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return archive.approx_lag_quantiles(_articles(spark, folder))
+
+
+def storylines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stories that several feeds told in their own words, with how long and how widely each was told."""
+    articles, root = _articles(spark, folder), work_path(spark, "storylines")
+    stored = lambda rows, name: sinks.stored(rows, f"{root}/{name}_{uuid.uuid4().hex}")
+    return find_storylines(articles, tables.stopwords(spark, folder), stored)
