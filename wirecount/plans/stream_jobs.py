@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.dashboard import panels
 from ..session import configure_streams, work_path
@@ -20,7 +21,7 @@ from ..streaming import jobs
 from ..streaming.history import DailyCounts
 from ..streaming.ingest import IngestSink
 from ..streaming.news import NewStories, WireCopies
-from ..streaming.sources import article_stream, landed_stream, lay_out_by_file, payload_stream
+from ..streaming.sources import article_stream, landed_stream, lay_out_by_file, payload_stream, replay_in_order
 
 
 def _start(spark: SparkSession, folder: str, name: str) -> tuple[str, DataFrame]:
@@ -148,10 +149,12 @@ def stream_hourly_keywords(spark: SparkSession, folder: str) -> DataFrame:
 def stream_durable_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Closed hourly windows of the archive replayed one landed file per trigger."""
     root, _ = _start(spark, folder, "stream_durable_hourly")
-    archive = lay_out_by_file(tables.articles(spark, folder), f"{root}/archive")
     sink = jobs.DurableClosedWindows(f"{root}/table")
-    windows = jobs.running_hourly_volume(article_stream(spark, archive, max_files_per_trigger=1))
-    jobs.run_to_end([sink.start(windows, f"{root}/checkpoint", available_now=True)])
+
+    def start(stream: DataFrame, available_now: bool) -> StreamingQuery:
+        return sink.start(jobs.running_hourly_volume(stream), f"{root}/checkpoint", available_now)
+
+    replay_in_order(tables.articles(spark, folder), root, start)
     return sink.read(spark)
 
 

@@ -28,11 +28,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(x.getPath().toString() for x in files.globStatus(name) or [])
 
 
-def order_by_time(spark: SparkSession, paths: list[str], first_ms: int) -> None:
-    """Give files modification times one second apart, so that a stream reads them in this order."""
-    for k, path in enumerate(paths):
-        files, name = _opened(spark, path)
-        files.setTimes(name, first_ms + 1000 * k, -1)
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into ``folder``, which is made if need be."""
+    files, name = _opened(spark, path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files.mkdirs(target)
+    if not files.rename(name, spark._jvm.org.apache.hadoop.fs.Path(target, name.getName())):
+        raise OSError(f"could not move {path} into {folder}")
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:

@@ -10,10 +10,11 @@ advances between micro-batches.
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..sources import files
@@ -56,17 +57,41 @@ def landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 
 def lay_out_by_file(articles: DataFrame, folder: str) -> str:
-    """Write an archive as one stream file per landed file, in the order they landed.
+    """Write an archive as one stream file per landed file, for replays in more than one trigger."""
+    articles.repartition("file_name").write.partitionBy("file_name").parquet(folder)
+    return folder
+
+
+def replay_in_order(articles: DataFrame, root: str, start: Callable[[DataFrame, bool], StreamingQuery]) -> None:
+    """Stream an archive with one trigger for each landed file, in the order of their names.
 
-    For replays whose result depends on which files share a trigger. A stream
-    takes files by modification time; storage without settable times keeps the
-    order in which they were written.
+    For results that depend on what came before. The files are written aside and moved
+    into the watched folder one by one, each when the one before it is done, so the order
+    rests on nothing that the storage would have to keep, such as file times.
+
+    ``start`` starts the query on a stream, always with the same checkpoint, and is told
+    whether to end with what is there. It is called a second time for the last file.
     """
     spark = articles.sparkSession
-    articles.repartition("file_name").write.partitionBy("file_name").parquet(folder)
-    paths = files.matching(spark, f"{folder}/file_name=*/part-*")
-    files.order_by_time(spark, paths, int(time.time() * 1000) - 1000 * (len(paths) + 10))
-    return folder
+    aside, watched = lay_out_by_file(articles, f"{root}/aside"), f"{root}/archive"
+    landed = files.matching(spark, f"{aside}/file_name=*")
+    if len(landed) > 1:
+        files.move_into(spark, landed[0], watched)
+        setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "false")  # windows that a file closes are emitted with the next file, not in a trigger of their own
+        try:
+            query = start(article_stream(spark, watched), False)
+        finally:  # a query keeps the settings it was started with
+            spark.conf.set(setting, before)
+        query.processAllAvailable()
+        for path in landed[1:-1]:
+            files.move_into(spark, path, watched)
+            query.processAllAvailable()
+        query.stop()
+    if landed:
+        files.move_into(spark, landed[-1], watched)
+        start(article_stream(spark, watched), True).awaitTermination()
 
 
 def payload_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
