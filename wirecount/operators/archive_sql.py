@@ -106,3 +106,16 @@ SELECT s.source, s.shared, coalesce(l.led, 0) AS led,
 FROM shared s LEFT JOIN led l USING (source)
 """
 )
+
+PUBLISHING_SESSIONS_SQL = """
+WITH timed AS (
+    SELECT source, title, url, ts,
+           CASE WHEN ts - lag(ts) OVER (PARTITION BY source ORDER BY ts) < INTERVAL 2 HOUR THEN 0 ELSE 1 END AS opens
+    FROM articles WHERE source IS NOT NULL AND ts IS NOT NULL
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY source ORDER BY ts RANGE UNBOUNDED PRECEDING) AS session FROM timed
+)
+SELECT source, min(ts) AS session_start, max(ts) AS session_end,
+       count(DISTINCT struct_pack(title := title, url := url)) AS stories, count(*) AS sightings
+FROM numbered GROUP BY source, session
+"""

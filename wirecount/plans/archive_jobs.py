@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import archive
+from ..operators import activity, archive
 from ..operators.storylines import storylines as find_storylines
 from ..session import configure, work_path
 from ..sources import landed, sinks, tables
@@ -123,3 +123,14 @@ def storylines(spark: SparkSession, folder: str) -> DataFrame:
     articles, root = _articles(spark, folder), work_path(spark, "storylines")
     stored = lambda rows, name: sinks.stored(rows, f"{root}/{name}_{uuid.uuid4().hex}")
     return find_storylines(articles, tables.stopwords(spark, folder), stored)
+
+
+def publishing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of each feed's articles, parted by two quiet hours."""
+    return activity.publishing_sessions(_articles(spark, folder))
+
+
+def reach_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Stories and landing lag of the last day, week and month, from a stored table of daily summaries."""
+    summaries = sinks.stored(activity.daily_reach(_articles(spark, folder)), work_path(spark, "daily_reach"))
+    return activity.reach_by_range(summaries)
