@@ -50,7 +50,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Workers still hold what earlier stages loaded, so this one remembers less than it could.
+    return packing.pack_documents(docs, tokenizer, remembered=20 << 20)
 
 
 STAGES = [

@@ -40,6 +40,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # States kept per worker, about 1 KB each.
 MAX_STATES = 120_000
 
+# Bytes of pieces and their ids remembered per worker, besides the states.
+REMEMBERED_BYTES = 20 << 20
+
 # Ids decoded at a time.
 CHUNK_IDS = 1 << 16
 
@@ -173,7 +176,7 @@ class Codec:
         if missing := [x for x in range(256) if bytes([x]) not in ranks]:
             raise ValueError(f"{len(missing)} single bytes are no tokens")
         self._ranks, self._tokens = ranks, {rank: token for token, rank in ranks.items()}
-        self._ids = Memory(lambda piece: self._transducer.ids(piece.encode()))
+        self._ids = Memory(lambda piece: self._transducer.ids(piece.encode()), REMEMBERED_BYTES)
         self._pieces = regex.compile(pattern).findall
 
     @functools.cached_property

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .numbering import number_within
 from .tables import read, stored
-from .tokenizing import encoder
+from .tokenizing import REMEMBERED_BYTES, encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -89,11 +89,13 @@ def _best_pair(free: np.ndarray, gap: int, above: int) -> tuple[int, int] | None
     return (int(lengths[best]), int(second[best])) if total[best] > above else None
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int, key: str, text: str) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, tokenizer: str, size: int, end_id: int, key: str, text: str, remembered: int = REMEMBERED_BYTES
+) -> DataFrame:
     """Encode texts, append ``end_id`` and cut those over ``size`` ids; one row per piece."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(tokenizer).ids
+        ids_of = encoder(tokenizer, remembered).ids
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
@@ -161,14 +163,15 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
 
 def pack_documents(
     docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID,
-    key: str = "doc_id", text: str = "text",
+    key: str = "doc_id", text: str = "text", remembered: int = REMEMBERED_BYTES,
 ) -> DataFrame:
     """Pack every text of ``docs``; one row per piece, with its sequence and its place there.
 
+    A worker remembers about ``remembered`` bytes of words and their ids: more is faster.
     Columns: ``key``, piece, start, length, ids_crc32 (of the ids as little-endian
     unsigned 32-bit integers), sequence_id, offset.
     """
-    pieces = cut_documents(docs, tokenizer, size, end_id, key, text)
+    pieces = cut_documents(docs, tokenizer, size, end_id, key, text, remembered)
     pieces = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
     return place_pieces(pieces, size).drop("piece_id").withColumnRenamed("key", key)
 

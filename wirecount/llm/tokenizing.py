@@ -17,8 +17,9 @@ import sys
 from array import array
 
 # Bytes of pieces and results remembered per worker; the memory is cleared when it is full.
-REMEMBERED_BYTES = 20 << 20
-# What an entry takes besides its piece and result.
+# Texts with a large vocabulary take twice as long with a tenth of it.
+REMEMBERED_BYTES = 180 << 20
+# What an entry takes besides its piece and result, at most.
 _ENTRY_BYTES = 100
 
 _SPACE = r"\t-\r \x85\xa0"
@@ -49,12 +50,12 @@ def _keeps_space(settings: dict) -> bool | None:
 class Memory(dict):
     """Results of ``encode`` by piece, in bounded memory."""
 
-    def __init__(self, encode) -> None:
+    def __init__(self, encode, size: int) -> None:
         super().__init__()
-        self._encode, self._held = encode, 0
+        self._encode, self._size, self._held = encode, size, 0
 
     def __missing__(self, piece: str):
-        if self._held >= REMEMBERED_BYTES:
+        if self._held >= self._size:
             self.clear()
             self._held = 0
         found = self[piece] = self._encode(piece)
@@ -69,7 +70,7 @@ class TextEncoder:
     ``size`` is the number of its ids.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, remembered: int = REMEMBERED_BYTES) -> None:
         self._keeps, self._special = None, []
         if path.endswith(".model"):
             import sentencepiece
@@ -92,8 +93,8 @@ class TextEncoder:
         if self._keeps is not None:
             self._pieces = re.compile(_PIECES[self._keeps]).findall
             self._spans = re.compile(_SPANS[self._keeps]).findall
-        self._ids = Memory(lambda piece: little_endian(self._whole(piece)))
-        self._counts = Memory(lambda piece: len(self._whole(piece)))
+        self._ids = Memory(lambda piece: little_endian(self._whole(piece)), remembered)
+        self._counts = Memory(lambda piece: len(self._whole(piece)), remembered)
 
     def _cut(self, text: str) -> list[str] | None:
         if self._keeps is None or any(x in text for x in self._special):
@@ -133,6 +134,6 @@ def little_endian(ids) -> bytes:
 
 
 @functools.cache
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, remembered: int = REMEMBERED_BYTES) -> TextEncoder:
     """The encoder of a tokenizer file, loaded once per worker process."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
