@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.feeds import PER_FEED_LIMIT, feed_entries
+from ..functions.timeparts import utc_day
+from ..sources.feeds import PER_FEED_LIMIT, feed_elements, feed_entries
 from .ingest import clean_titles
 
 
@@ -73,3 +74,35 @@ def missed_headlines(payloads: DataFrame, limit: int = PER_FEED_LIMIT) -> DataFr
     )
     found = payloads.select("source").distinct().join(per_source, "source", "left").join(distinct, "source", "left")
     return found.select("source", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("documents", "headlines", "cut", "gaps")])
+
+
+def feed_outages(payloads: DataFrame) -> DataFrame:
+    """Stretches of fetches in which a feed gave no entry: when each began and ended, and its last error.
+
+    Each day's fetches of a feed are first reduced to stretches of one kind. Only these
+    are put in order per feed, so the busiest feed is no single task's work.
+    """
+    down = F.col("error").isNotNull() | (F.size(feed_elements(F.col("body"), 1)) == 0)
+    fetches = payloads.select(
+        "source", F.struct("fetched_at", "payload_id").alias("fetch"), "error", utc_day(F.col("fetched_at")).alias("day"),
+        down.alias("down"), (F.col("error").isNotNull() | F.col("body").isNull()).alias("failed"),
+    )
+    of_day = Window.partitionBy("source", "day").orderBy("fetch")
+    turns = fetches.withColumn("turn", F.col("down") != F.lag("down").over(of_day))
+    stretches = turns.withColumn("stretch", F.count_if("turn").over(of_day)).groupBy("source", "day", "stretch", "down").agg(
+        F.min("fetch").alias("first"), F.count(F.lit(1)).alias("fetches"), F.count_if("failed").alias("failed"),
+        F.max(F.when(F.col("error").isNotNull(), F.struct("fetch", "error"))).alias("last"),
+    )
+    in_order = Window.partitionBy("source").orderBy("first")
+    opens = stretches.withColumn("opens", F.col("down") & ~F.coalesce(F.lag("down").over(in_order), F.lit(False)))
+    # An outage and what follows it, up to the next one.
+    outages = opens.withColumn("outage", F.count_if("opens").over(in_order)).where(F.col("outage") > 0)
+    return outages.groupBy("source", "outage").agg(
+        F.min(F.when(F.col("down"), F.col("first"))).alias("first"),
+        F.min(F.when(~F.col("down"), F.col("first"))).alias("next"),
+        F.sum(F.when(F.col("down"), F.col("fetches"))).alias("fetches"), F.sum(F.when(F.col("down"), F.col("failed"))).alias("failed"),
+        F.max(F.when(F.col("down"), F.col("last"))).alias("last"),
+    ).select(
+        "first.payload_id", "source", F.col("first.fetched_at").alias("started_at"), F.col("next.fetched_at").alias("ended_at"),
+        "fetches", "failed", F.col("last.error").alias("last_error"),
+    )

@@ -81,6 +81,10 @@ def missed_headlines(spark: SparkSession, folder: str) -> DataFrame:
     return feed_history.missed_headlines(_payloads(spark, folder))
 
 
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_history.feed_outages(_payloads(spark, folder))
+
+
 def new_items_per_poll(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.new_items_per_poll(_payloads(spark, folder))
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import bursts, headlines
 from ..operators import keywords as kw
-from ..session import configure
-from ..sources import tables
+from ..session import configure, work_path
+from ..sources import sinks, tables
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -91,3 +92,18 @@ def approx_top_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_burst_sources(spark: SparkSession, folder: str) -> DataFrame:
     return kw.keyword_burst_sources(*_inputs(spark, folder))
+
+
+def keyword_burst_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return bursts.keyword_burst_periods(*_inputs(spark, folder))
+
+
+def keyword_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    return headlines.keyword_headlines(*_inputs(spark, folder))
+
+
+def keyword_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Names and terms of several words that many headlines share."""
+    articles, stopwords = _inputs(spark, folder)
+    root = work_path(spark, "keyword_phrases")
+    return headlines.keyword_phrases(articles, stopwords, lambda rows, name: sinks.stored(rows, f"{root}/{name}"))
