@@ -1,9 +1,11 @@
 """Benchmark passages in documents, against a search through every window."""
 
 import hashlib
+import pickle
 import random
 import re
 
+import numpy as np
 import pytest
 
 from wirecount.llm import decontamination
@@ -43,6 +45,7 @@ def test_random_texts_of_few_words(spark, monkeypatch, block_words):
     text = lambda most: " ".join(draw.choices(["a", "B", "c", "é", "42"], k=draw.randint(0, most)))
     for window in (2, 4) if block_words > 30 else (4,):
         items = [(k, text(9)) for k in range(25)] + [(25, None), (26, "?!"), (27, "a b c a b"), (28, "a b c a b")]
+        items.append((29, " ".join(draw.choices("ab42", k=100))))  # longer than a small block
         docs = [(k, text(60)) for k in range(150)] + [(150, None), (151, ""), (152, "a-B, c... a?b " * 3000)]
         found = decontamination.find_contamination(
             spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), window
@@ -53,6 +56,18 @@ def test_random_texts_of_few_words(spark, monkeypatch, block_words):
             assert sum(len(words(body[a:b].decode())) for a, b in r.spans) == r.n_hit
 
 
+def test_a_full_block_stays_small():
+    """An automaton of 200,000 words, a third of them in passages that several items share."""
+    draw = np.random.default_rng(5)
+    shared = draw.integers(0, 2**63, 40, np.uint64)
+    items = [(str(k), np.concatenate([draw.integers(0, 50_000, 80, np.uint64), shared])) for k in range(1667)]
+    matcher = decontamination.Matcher(items, 13)
+    assert len(pickle.dumps(matcher)) < 20_000_000
+    spans, found = matcher.automaton.hits(matcher.code(items[7][1][:30]).tolist())
+    assert found == {"7"} and max(end for _, end in spans) == 30
+    assert len(matcher.automaton.hits(matcher.code(shared).tolist())[1]) == 1667
+
+
 def test_stored_documents(spark, data_root):
     folder = f"{data_root}/odd"
     rows = lambda name: [(r[0], r.text) for r in spark.read.parquet(f"{folder}/{name}.parquet").select(*(

@@ -6,9 +6,10 @@ some item contains. Runs of at least ``window`` words are hits, and so is an
 item of fewer words that occurs whole. Words are runs of ASCII letters, digits
 and non-ASCII characters, with A-Z lowered.
 
-Documents are never shuffled. Items are read in blocks of bounded size, each with
-an automaton of its own. Every block is a pass over the documents, so the memory
-of a task does not grow with the number of items; most benchmarks are one block.
+Documents are never shuffled. Items are read in blocks of a bounded number of words,
+one after another, each with an automaton of its own. Every block is a pass over the
+documents, so neither a task nor the driver needs more memory for more or longer items;
+most benchmarks are one block.
 
 A null text has no words and is never hit. Items without words match nothing.
 Repeated items count by their id: equal texts under two ids are two items.
@@ -16,6 +17,8 @@ Repeated items count by their id: equal texts under two ids are two items.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,45 +35,17 @@ WINDOW_WORDS = 13
 # A document counts as contaminated from this share of hit words: one in twenty.
 CONTAMINATED_ONE_IN = 20
 
-# Words of the items that one automaton holds; further items go to further automata.
+# Words of the items that one automaton holds, about 15 MB in every worker; further items go to further automata.
 BLOCK_WORDS = 200_000
 
 
-class ItemAutomaton:
-    """A generalised suffix automaton of word sequences.
+class _States:
+    """The states of a suffix automaton while items are added, with a dictionary of following words each."""
 
-    State 0 is the empty run. ``length`` is the longest run of a state, ``link``
-    the state of its longest suffix that occurs elsewhere too.
-    """
-
-    def __init__(self, items: list[tuple[str, list[int]]], window: int) -> None:
-        self.window = window
+    def __init__(self) -> None:
         self.length, self.link, self.next = [0], [-1], [{}]
-        ends: dict[int, set[str]] = {}
-        whole: list[tuple[int, int, str]] = []
-        for name, words in items:
-            last = 0
-            for word in words:
-                last = self._extend(last, word)
-        for name, words in items:  # states are final now: note which items pass through each window
-            state, matched = 0, 0
-            for word in words:
-                state, matched = self.step(state, matched, word)
-                if matched >= window:
-                    ends.setdefault(self._suffix_state(state, window), set()).add(name)
-            if 0 < len(words) < window:
-                whole.append((state, len(words), name))
-        self.items_of_window = {state: frozenset(names) for state, names in ends.items()}
-        # Short items by the state that spells them, and for every state the nearest such one on its way to the start.
-        self.short: dict[int, tuple[int, list[str]]] = {}
-        for state, size, name in whole:
-            self.short.setdefault(state, (size, []))[1].append(name)
-        self.next_short = [0] * len(self.length)
-        for state in sorted(range(1, len(self.length)), key=self.length.__getitem__):
-            up = self.link[state]
-            self.next_short[state] = up if up in self.short else self.next_short[up]
-
-    def _extend(self, last: int, word: int) -> int:
+
+    def extend(self, last: int, word: int) -> int:
         if word in self.next[last]:
             target = self.next[last][word]
             return target if self.length[target] == self.length[last] + 1 else self._split(last, word, target)
@@ -99,18 +74,71 @@ class ItemAutomaton:
             at = self.link[at]
         return copy
 
+
+class ItemAutomaton:
+    """A generalised suffix automaton of word sequences.
+
+    State 0 is the empty run. ``length`` is the longest run of a state, ``link``
+    the state of its longest suffix that occurs elsewhere too. ``steps`` holds, in
+    order, state * ``words`` + word for every word that may follow a state, and
+    ``targets`` the state it leads to. Words are numbers below ``words``.
+    """
+
+    def __init__(self, items: list[tuple[str, list[int]]], window: int, words: int) -> None:
+        self.window, self.words = window, words
+        states = _States()
+        for _, item in items:
+            last = 0
+            for word in item:
+                last = states.extend(last, word)
+        self.length, self.link = array("i", states.length), array("i", states.link)
+        self.steps, self.targets = array("q"), array("i")
+        for state, following in enumerate(states.next):
+            for word in sorted(following):
+                self.steps.append(state * words + word)
+                self.targets.append(following[word])
+        self._note_items(items)
+
+    def _note_items(self, items: list[tuple[str, list[int]]]) -> None:
+        """Note which items pass through each window, and where items shorter than a window end."""
+        ends: dict[int, set[str]] = {}
+        self.short: dict[int, tuple[int, list[str]]] = {}
+        for name, item in items:
+            state, matched = 0, 0
+            for word in item:
+                state, matched = self.step(state, matched, word)
+                if matched >= self.window:
+                    ends.setdefault(self._suffix_state(state), set()).add(name)
+            if 0 < len(item) < self.window:
+                self.short.setdefault(state, (len(item), []))[1].append(name)
+        # Most windows belong to the same few sets of items, so each set is kept once.
+        numbers: dict[frozenset[str], int] = {}
+        self.items_at = array("i", bytes(4 * len(self.length)))
+        for state, names in ends.items():
+            self.items_at[state] = numbers.setdefault(frozenset(names), len(numbers))
+        self.item_sets = list(numbers)
+        # For every state the nearest short item on its way to the start.
+        self.next_short = array("i", bytes(4 * len(self.length)))
+        if self.short:
+            for state in np.argsort(self.length, kind="stable")[1:].tolist():
+                up = self.link[state]
+                self.next_short[state] = up if up in self.short else self.next_short[up]
+
     def step(self, state: int, matched: int, word: int) -> tuple[int, int]:
         """The state and length of the longest matching run once ``word`` follows."""
-        while state and word not in self.next[state]:
+        while True:
+            wanted = state * self.words + word
+            at = bisect_left(self.steps, wanted)
+            if at < len(self.steps) and self.steps[at] == wanted:
+                return self.targets[at], matched + 1
+            if not state:
+                return 0, 0
             state = self.link[state]
             matched = self.length[state]
-        if word in self.next[state]:
-            return self.next[state][word], matched + 1
-        return 0, 0
 
-    def _suffix_state(self, state: int, size: int) -> int:
-        """The state of the last ``size`` words of a run."""
-        while self.length[self.link[state]] >= size:
+    def _suffix_state(self, state: int) -> int:
+        """The state of the last window of a run."""
+        while self.length[self.link[state]] >= self.window:
             state = self.link[state]
         return state
 
@@ -122,7 +150,7 @@ class ItemAutomaton:
             state, matched = self.step(state, matched, word)
             if matched >= self.window:
                 spans.append((end - matched, end))
-                found |= self.items_of_window[self._suffix_state(state, self.window)]
+                found |= self.item_sets[self.items_at[self._suffix_state(state)]]
             at = state if state in self.short else self.next_short[state]
             while at:
                 size, names = self.short[at]
@@ -136,29 +164,18 @@ class ItemAutomaton:
 class Matcher:
     """One block of items: their vocabulary and automaton."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int) -> None:
-        numbers: dict[int, int] = {}
-        coded = []
-        self.shortest = window
-        for name, text in items:
-            hashes = _words(pa.array([text]))[0].hash.tolist()
-            if hashes:
-                coded.append((name, [numbers.setdefault(x, len(numbers)) for x in hashes]))
-                self.shortest = min(self.shortest, len(hashes))
-        self.automaton = ItemAutomaton(coded, window)
-        known = np.array(sorted(numbers), np.uint64)
-        self.known, self.number = known, np.array([numbers[int(x)] for x in known], np.int64)
+    def __init__(self, items: list[tuple[str, np.ndarray]], window: int) -> None:
+        self.known = np.unique(np.concatenate([np.empty(0, np.uint64), *(words for _, words in items)]))
+        self.shortest = min([window, *(len(words) for _, words in items)])
+        coded = [(name, np.searchsorted(self.known, words).tolist()) for name, words in items]
+        self.automaton = ItemAutomaton(coded, window, len(self.known))
 
     def code(self, hashes: np.ndarray) -> np.ndarray:
         """Vocabulary numbers of words, -1 for words no item has."""
         if not len(self.known):
             return np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, self.number[at], -1)
-
-
-def _words(texts: pa.Array) -> list[Words]:
-    return [find_words(data, offsets, ALPHANUMERIC) for _, _, data, offsets in text_slices(texts)]
+        return np.where(self.known[at] == hashes, at, -1)
 
 
 def _runs(codes: np.ndarray, first: np.ndarray, shortest: int) -> Iterator[tuple[int, int]]:
@@ -174,15 +191,21 @@ def _runs(codes: np.ndarray, first: np.ndarray, shortest: int) -> Iterator[tuple
     return zip(start[long].tolist(), end[long].tolist())
 
 
-def _blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple[str, str]]]:
-    """Items in lists of about :data:`BLOCK_WORDS` words, fetched one after another."""
+def _blocks(items: DataFrame, key: str, text: str, window: int) -> Iterator[list[tuple[str, np.ndarray]]]:
+    """Ids and word hashes of items in lists of about :data:`BLOCK_WORDS` words, fetched one after another.
+
+    Longer items come in pieces that overlap by all but one word of a window, so that every window is within one.
+    """
     block, size = [], 0
     for name, content in items.select(F.col(key).cast("string"), F.coalesce(text, F.lit(""))).toLocalIterator():
-        block.append((name or "", content))
-        size += content.count(" ") + 1
-        if size >= BLOCK_WORDS:
-            yield block
-            block, size = [], 0
+        for _, _, data, offsets in text_slices(pa.array([content])):
+            words = find_words(data, offsets, ALPHANUMERIC).hash
+            for start in range(0, max(1, len(words) - window + 1) if len(words) else 0, BLOCK_WORDS):
+                block.append((name or "", words[start:start + BLOCK_WORDS + window - 1]))
+                size += len(block[-1][1])
+                if size >= BLOCK_WORDS:
+                    yield block
+                    block, size = [], 0
     if block:
         yield block
 
@@ -199,20 +222,23 @@ def find_contamination(
     """
     inside = text.startswith(f"{key}.")
     text_at = f"key.{text[len(key) + 1:]}" if inside else "text"
-    blocks = list(_blocks(items, item_key, item_text)) or [[]]
+    blocks = _blocks(items, item_key, item_text, window)
     found = docs.select(
         F.col(key).alias("key"), *([] if inside else [F.col(text).alias("text")]),
         F.lit(None).cast("array<string>").alias("item_ids"), F.lit(None).cast("array<array<long>>").alias("runs"),
     )
     kind = StructType([StructField("key", docs.schema[key].dataType)])
-    for number, block in enumerate(blocks):
-        last = number == len(blocks) - 1
+    block = next(blocks, [])
+    while block is not None:
         matcher = docs.sparkSession.sparkContext.broadcast(Matcher(block, window))
+        block = next(blocks, None)
+        last = block is None
         passed_on = _MATCHES if inside else f"text string, {_MATCHES}"
         schema = StructType(kind.fields + StructType.fromDDL(_FOUND if last else passed_on).fields)
         found = found.mapInArrow(_search(matcher, last, text_at), schema)
         if not last:
             found = stored(found, "contamination")
+            matcher.unpersist()
     return found.withColumnRenamed("key", key)
 
 
