@@ -51,6 +51,34 @@ def test_clusters_copies_and_odd_vectors(spark, monkeypatch):
         assert found(embeddings.link_vectors(frame, cosine)) == by_all_pairs(rows, cosine)
 
 
+def test_outlines_never_hide_a_link():
+    """With many components, few leave the outline, yet every pair above the limit passes it."""
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(400, 64))
+    vectors[200:] = vectors[:200] + random.normal(scale=0.4, size=(200, 64))
+    directions = {64: np.linalg.eigh(np.cov(vectors.T))[1][:, ::-1][:, :embeddings.DIRECTIONS]}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    outlines = embeddings._outlines(vectors, directions)
+    assert (outlines @ outlines.T >= units @ units.T - embeddings.SLACK).all()
+    assert ((units @ units.T >= 0.93).sum() - 400) / 2 > 50
+    assert (outlines @ outlines.T >= 0.93).mean() < 0.1
+
+
+def test_noisy_copies_of_stored_embeddings(spark, data_root):
+    """Every third stored vector once more with some noise, in 32 and in 64 bits."""
+    stored = spark.read.parquet(f"{data_root}/sf0.001/embeddings.parquet").select("vec_id", "embedding", "label").collect()
+    random = np.random.default_rng(4)
+    rows = [tuple(r) for r in stored]
+    for r in stored[::3]:
+        noise = random.normal(scale=random.uniform(0.2, 0.6) / 8, size=64) * np.linalg.norm(r.embedding)
+        rows.append((r.vec_id + 10**6, (np.array(r.embedding) + noise).astype(np.float32).tolist(), r.label))
+    expected = by_all_pairs(rows, 0.93)
+    assert sum(links > 0 for links, _ in expected.values()) > 50
+    for kind in ("float", "double"):
+        frame = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>, label int")
+        assert found(embeddings.link_vectors(frame, 0.93)) == expected
+
+
 def test_stored_embeddings(spark, data_root):
     for name in ("sf0.001", "odd"):
         rows = [tuple(r) for r in spark.read.parquet(f"{data_root}/{name}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]

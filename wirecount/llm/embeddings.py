@@ -7,8 +7,13 @@ cut into blocks with their bounds. Two blocks are joined only if their bounds co
 within epsilon of each other: by halves, again and again, dropping halves that are
 provably too far apart, until small pieces are compared vector by vector.
 
-Directions come from a bounded sample; they only decide how well distant blocks
-are told apart, never which vectors are linked. Equal vectors are compared once
+In many dimensions a few directions tell whole blocks apart only if the vectors form
+clusters. Vectors are therefore also told apart one by one: their places along more
+directions, and the length of what these leave out, bound every cosine from above, so
+that all components are compared only where the bound allows a link.
+
+Directions come from a bounded sample; they only decide how well distant vectors
+are told apart, never which ones are linked. Equal vectors are compared once
 and counted as often as they occur.
 
 Only vectors of the same label and length are compared. Vectors that are missing,
@@ -25,45 +30,54 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from .components import components
 from .tables import read, sample_of, stored
 
-DIRECTIONS = 4
+# Directions that bound cosines, and how many of them the grid has.
+DIRECTIONS = 16
+GRID_DIRECTIONS = 4
 SAMPLE_VECTORS = 4096
-BLOCK_VECTORS = 512
-LEAF_VECTORS = 64
+# A block holds this many vectors, or fewer long ones.
+BLOCK_VECTORS = 4096
+BLOCK_BYTES = 1 << 20
+LEAF_VECTORS = 256
 
-# Bounds are widened by this much, far above rounding errors and far below epsilon.
-SLACK = 1e-6
+# Bounds are widened by this much, far above the rounding errors of 32-bit numbers and far below epsilon.
+SLACK = 1e-5
 
 
 @dataclass
 class Piece:
-    """Neighbours in grid order: components, lengths, places along the leading directions, ids and copies."""
+    """Neighbours in grid order: components, lengths, outlines, ids and copies.
+
+    An outline holds the places of a unit vector along the leading directions and,
+    last, the length of the rest. The product of two outlines is never below the cosine.
+    """
 
     vectors: np.ndarray
     norms: np.ndarray
-    places: np.ndarray
+    outlines: np.ndarray
     ids: np.ndarray
     copies: np.ndarray
 
     def __len__(self) -> int:
         return len(self.ids)
 
+    def part(self, rows: slice | np.ndarray) -> Piece:
+        return Piece(*(x[rows] for x in (self.vectors, self.norms, self.outlines, self.ids, self.copies)))
+
     def halves(self) -> list[Piece]:
         if len(self) <= LEAF_VECTORS:
             return [self]
         middle = len(self) // 2
-        return [
-            Piece(*(x[part] for x in (self.vectors, self.norms, self.places, self.ids, self.copies)))
-            for part in (slice(None, middle), slice(middle, None))
-        ]
+        return [self.part(slice(None, middle)), self.part(slice(middle, None))]
 
     def distance(self, other: Piece) -> float:
         """How far apart two pieces are at least."""
-        gap = np.maximum(self.places.min(0) - other.places.max(0), other.places.min(0) - self.places.max(0))
+        own, others = self.outlines[:, :-1], other.outlines[:, :-1]
+        gap = np.maximum(own.min(0) - others.max(0), others.min(0) - own.max(0))
         return float(np.sqrt((np.maximum(gap, 0) ** 2).sum()))
 
 
@@ -78,13 +92,20 @@ def join_pieces(a: Piece, b: Piece, cosine: float, epsilon: float, found: list)
             for y in halves_b[k if a is b else 0:]:
                 join_pieces(x, y, cosine, epsilon, found)
         return
+    same = a is b
+    possible = a.outlines @ b.outlines.T >= cosine - SLACK
+    if same:
+        np.fill_diagonal(possible, False)
+        a = b = a.part(possible.any(0) | possible.any(1))
+    else:
+        a, b = a.part(possible.any(1)), b.part(possible.any(0))
     linked = a.vectors @ b.vectors.T / (a.norms[:, None] * b.norms) >= cosine
-    if a is b:
+    if same:
         np.fill_diagonal(linked, False)
     if not linked.any():
         return
-    reached_a, reached_b = _reach(linked, a.ids, b.ids, a is b)
-    for piece, links, reached in ((a, linked @ b.copies, reached_a), (b, a.copies @ linked, reached_b))[:1 if a is b else 2]:
+    reached_a, reached_b = _reach(linked, a.ids, b.ids, same)
+    for piece, links, reached in ((a, linked @ b.copies, reached_a), (b, a.copies @ linked, reached_b))[:1 if same else 2]:
         some = links > 0
         found.append((piece.ids[some], links[some], reached[some]))
 
@@ -107,8 +128,8 @@ def usable(vector: Column) -> Column:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows, in double precision."""
-    return column.flatten().to_numpy(False).astype(np.float64).reshape(len(column), -1)
+    """Vectors of one length as rows."""
+    return column.flatten().to_numpy(False).reshape(len(column), -1)
 
 
 def leading_directions(vectors: DataFrame) -> dict[int, np.ndarray]:
@@ -127,11 +148,18 @@ def leading_directions(vectors: DataFrame) -> dict[int, np.ndarray]:
 
 def _places(vectors: np.ndarray, directions: dict[int, np.ndarray]) -> np.ndarray:
     """Unit vectors along the leading directions; lengths not seen in the sample use the first components."""
+    vectors = vectors.astype(np.float64)
     size = vectors.shape[1]
     found = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)) @ directions.get(size, np.eye(size)[:, :DIRECTIONS])
     return np.pad(found, ((0, 0), (0, DIRECTIONS - found.shape[1])))
 
 
+def _outlines(vectors: np.ndarray, directions: dict[int, np.ndarray]) -> np.ndarray:
+    places = _places(vectors, directions)
+    rest = np.sqrt(np.maximum(0, 1 - (places**2).sum(1, keepdims=True)))
+    return np.hstack([places, rest]).astype(np.float32)
+
+
 def grid_blocks(vectors: DataFrame, directions: dict[int, np.ndarray], epsilon: float) -> DataFrame:
     """Sort vectors by label, length and grid cell, and cut the sequence into blocks with their bounds."""
 
@@ -140,21 +168,20 @@ def grid_blocks(vectors: DataFrame, directions: dict[int, np.ndarray], epsilon:
             sizes = batch["size"].to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
-                places = _places(_matrix(part["vector"]), directions)
+                places = _places(_matrix(part["vector"]), directions)[:, :GRID_DIRECTIONS]
                 cells = pa.array(list(np.floor(places / epsilon).astype(np.int32)), pa.list_(pa.int32()))
-                yield pa.record_batch(
-                    [*part.columns, cells, pa.array(list(places), pa.list_(pa.float64()))],
-                    [*part.schema.names, "cell", "place"],
-                )
+                yield pa.record_batch([*part.columns, cells], [*part.schema.names, "cell"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             label, size = batch["label"].to_numpy(False), batch["size"].to_numpy()
             edges = np.flatnonzero((label[1:] != label[:-1]) | (size[1:] != size[:-1])) + 1
             for start, end in zip([0, *edges], [*edges, len(label)]):
-                for k in range(start, end, BLOCK_VECTORS):
-                    part = batch.slice(k, min(BLOCK_VECTORS, end - k))
-                    places = _matrix(part["place"])
+                vectors = _matrix(batch["vector"].slice(start, end - start))
+                most = max(1, min(BLOCK_VECTORS, BLOCK_BYTES // vectors[0].nbytes))
+                for k in range(start, end, most):
+                    part, own = batch.slice(k, min(most, end - k)), vectors[k - start:k - start + most]
+                    places = _places(own, directions)
                     yield pa.record_batch({
                         "label": part["label"].slice(0, 1),
                         "size": part["size"].slice(0, 1),
@@ -162,15 +189,14 @@ def grid_blocks(vectors: DataFrame, directions: dict[int, np.ndarray], epsilon:
                         "high": pa.array([places.max(0)], pa.list_(pa.float64())),
                         "ids": pa.array([part["id"].to_numpy().tobytes()], pa.binary()),
                         "copies": pa.array([part["copies"].to_numpy().tobytes()], pa.binary()),
-                        "places": pa.array([places.tobytes()], pa.binary()),
-                        "vectors": pa.array([_matrix(part["vector"]).tobytes()], pa.binary()),
+                        "vectors": pa.array([own.tobytes()], pa.binary()),
                     })
 
     located = vectors.mapInArrow(
-        locate, StructType([*vectors.schema.fields, *StructType.fromDDL("cell array<int>, place array<double>").fields])
+        locate, StructType([*vectors.schema.fields, *StructType.fromDDL("cell array<int>").fields])
     )
     order = ["label", "size", "cell", "id"]
-    fields = "size int, low array<double>, high array<double>, ids binary, copies binary, places binary, vectors binary"
+    fields = "size int, low array<double>, high array<double>, ids binary, copies binary, vectors binary"
     return (
         stored(located, "located").repartitionByRange(*order).sortWithinPartitions(*order)
         .mapInArrow(cut, StructType([vectors.schema["label"], *StructType.fromDDL(fields).fields]))
@@ -208,19 +234,22 @@ def link_vectors(
     ``component_id`` is the smallest key reachable by links. Keys are whole numbers.
     """
     epsilon = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + SLACK
-    rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
+    # Vectors travel as they are stored, in 32 or 64 bits; cosines are computed in 64.
+    single = rows.schema[vector].dataType == ArrayType(FloatType(), rows.schema[vector].dataType.containsNull)
+    component, kind = (np.float32, "array<float>") if single else (np.float64, "array<double>")
+    rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast(kind).alias("vector"), F.col(label).alias("label"))
     valid = usable(F.col("vector")) & F.col("id").isNotNull() & F.col("label").isNotNull()
     distinct = stored(
         rows.filter(valid).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
         .withColumn("size", F.size("vector")), "vectors",
     )
-    blocks = stored(grid_blocks(distinct, leading_directions(distinct), epsilon), "blocks")
+    directions = leading_directions(distinct)
+    blocks = stored(grid_blocks(distinct, directions, epsilon), "blocks")
 
     def piece(row: dict, side: str) -> Piece:
-        places, vectors = (np.frombuffer(row[f"{n}_{side}"]) for n in ("places", "vectors"))
         ids, copies = (np.frombuffer(row[f"{n}_{side}"], np.int64) for n in ("ids", "copies"))
-        vectors = vectors.reshape(len(ids), -1)
-        return Piece(vectors, np.linalg.norm(vectors, axis=1), places.reshape(len(ids), -1), ids, copies)
+        vectors = np.frombuffer(row[f"vectors_{side}"], component).reshape(len(ids), -1).astype(np.float64)
+        return Piece(vectors, np.linalg.norm(vectors, axis=1), _outlines(vectors, directions), ids, copies)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +261,7 @@ def link_vectors(
                 if found:
                     yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found)], ["id", "links", "reached"])
 
-    content = ["ids", "copies", "places", "vectors"]
+    content = ["ids", "copies", "vectors"]
     pairs = near_blocks(blocks, epsilon)
     for side in ("a", "b"):
         named = [F.col(c).alias(f"{c}_{side}") for c in content]
