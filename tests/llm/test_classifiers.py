@@ -69,6 +69,18 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, none).collect()} == {"und"}
 
 
+def test_word_features_do_not_depend_on_neighbouring_texts():
+    texts = ["", "one two", "x", "", "drei vier", "five"]
+    rule = language.ALPHABETIC
+    ((_, _, data, offsets),) = text_slices(pa.array(texts))
+    together = language.word_features(language.find_words(data, offsets, rule))[0].tolist()
+    alone = []
+    for text in texts:
+        ((_, _, data, offsets),) = text_slices(pa.array([text]))
+        alone += language.word_features(language.find_words(data, offsets, rule))[0].tolist()
+    assert together == alone
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").collect()}
     rows = quality.document_quality(spark, f"{data_root}/sf0.1").collect()
@@ -77,6 +89,20 @@ def test_quality_of_held_out_documents(spark, data_root):
     assert sum(r.predicted == labels[r.doc_id] for r in tested) > 0.97 * len(tested) > 500
 
 
+def test_quality_is_the_plain_average_of_a_text_alone(spark):
+    """Texts scored together, in slices, against one text at a time."""
+    random = np.random.default_rng(2)
+    model = quality.QualityModel(random.normal(size=1 << quality.BITS).astype(np.float32), 0.25, -1.5)
+    texts = ["", None, "x", "same same same other", "Ünï cödé " * 50, "a b\nc\td", "word " * 90_000] + [f"text number {k}" for k in range(40)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(2)
+    found = {r.id: r.score for r in quality.score_quality(frame, model).collect()}
+    for k, text in enumerate(texts):
+        ((_, _, data, offsets),) = text_slices(pa.array([text or ""]))
+        features, _ = quality.text_features(data, offsets)
+        logit = sum(map(float, model.feature[features])) / len(features) + 0.25 if len(features) else -1.5
+        assert abs(found[k] - 1 / (1 + np.exp(-logit))) < 1e-9
+
+
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string, score string")
     labels = spark.createDataFrame([(4, 1), (3, 0), (2, None), (None, 1), (1, 1)], "doc_id long, quality int")

@@ -54,6 +54,15 @@ def test_token_counts_and_cache(spark, tmp_path):
     assert token_counts.count_tokens(docs.limit(0), tokenizer("byte_bpe_50k.json"), cache).count() == 0
 
 
+def test_counts_appended_twice_and_an_earlier_count(spark, tmp_path):
+    docs, cache = spark.createDataFrame(ROWS, SCHEMA), str(tmp_path / "cache")
+    first = token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json"), cache)
+    expected = sorted(map(str, first.collect()))
+    spark.createDataFrame(spark.read.parquet(cache).collect(), token_counts.CACHE_SCHEMA).write.mode("append").parquet(cache)
+    again = token_counts.count_tokens(docs.selectExpr("*", "'old' as n_tokens"), tokenizer("byte_bpe_50k.json"), cache)
+    assert again.columns == first.columns and sorted(map(str, again.collect())) == expected
+
+
 def test_sentencepiece_models_count_too(spark, tmp_path):
     docs = spark.createDataFrame([("two words",), (None,)], "text string")
     rows = token_counts.count_tokens(docs, tokenizer("piece_bpe_32k.model"), str(tmp_path / "cache")).collect()

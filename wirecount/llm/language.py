@@ -81,7 +81,8 @@ def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     letters = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
     padded[np.repeat(begin + 1, size) + letters] = words.data[np.repeat(words.start, size) + letters]
     own = (words.hash >> np.uint64(64 - BITS)).astype(np.int64)
-    columns = [byte_ngrams(padded, n, BITS) for n in NGRAMS]
+    texts = np.concatenate([[0], edge])[words.first]
+    columns = [byte_ngrams(padded, texts, n, BITS) for n in NGRAMS]
     # The blank before a word starts its affixes; the one after it only ends them, and gives way to the word itself.
     columns[0][edge - 1] = own
     columns[1][edge - 1] = own

@@ -69,9 +69,10 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     shift = np.uint64(64 - BITS)
     word = np.where(repeats, 0, (words.hash >> shift).astype(np.int64))
     previous = np.concatenate([[np.uint64(0)], words.hash[:-1]]).astype(np.uint64)[:len(words.hash)]
+    previous[words.first[:-1][np.diff(words.first) > 0]] = 0
     pair = (words.hash * np.uint64(3) + previous) * np.uint64(0x9E3779B97F4A7C15) >> shift
     pair = np.where(repeats, 1, pair.astype(np.int64))
-    ngrams = byte_ngrams(data, NGRAM, BITS)
+    ngrams = byte_ngrams(data, offsets, NGRAM, BITS)
     # One list per text: its n-grams, then its words, then its pairs.
     length, n_words = np.diff(offsets), np.diff(words.first)
     first = np.concatenate([[0], np.cumsum(length + 2 * n_words)])

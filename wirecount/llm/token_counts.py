@@ -41,7 +41,7 @@ def cached_counts(spark: SparkSession, cache: str, version: str) -> DataFrame:
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text") -> DataFrame:
-    """Add ``n_tokens`` to every row of ``docs``, encoding only texts missing from ``cache``."""
+    """Add ``n_tokens`` to every row of ``docs``, in place of a column of that name, encoding only texts missing from ``cache``."""
     spark = docs.sparkSession
     version = tokenizer_version(tokenizer)
     content = F.coalesce(F.col(text), F.lit(""))
@@ -62,8 +62,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
         .select("digest", "version", "n_tokens")
         .write.mode("append").parquet(cache)
     )
-    counts = cached_counts(spark, cache, version).withColumnRenamed("digest", "_digest")
-    return docs.withColumn("_key", digest).join(counts, F.col("_key") == F.col("_digest")).drop("_key", "_digest")
+    # Jobs that run at the same time may both append a text that neither found.
+    counts = cached_counts(spark, cache, version).dropDuplicates(["digest"]).withColumnRenamed("digest", "_digest")
+    return docs.drop("n_tokens").withColumn("_key", digest).join(counts, F.col("_key") == F.col("_digest")).drop("_key", "_digest")
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:

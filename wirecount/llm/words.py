@@ -135,10 +135,14 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[keep]), kept_before[words.first]
 
 
-def byte_ngrams(data: np.ndarray, n: int, bits: int) -> np.ndarray:
-    """A hash of ``bits`` bits for the ``n`` bytes from each place on; places near the end see zeros."""
+def byte_ngrams(data: np.ndarray, offsets: np.ndarray, n: int, bits: int) -> np.ndarray:
+    """A hash of ``bits`` bits for the ``n`` bytes from each place on; places near the end of a text see zeros."""
     padded = np.concatenate([data, np.zeros(n - 1, np.uint8)])
     value = np.full(len(data), n, np.uint64)
     for k in range(n):
         value = (value << np.uint64(8)) | padded[k:k + len(data)]
+    for left in range(1, n):
+        at = (offsets[1:] - left)[np.diff(offsets) >= left]
+        beyond = np.uint64(8 * (n - left))
+        value[at] = value[at] >> beyond << beyond
     return (value * np.uint64(_BASE) >> np.uint64(64 - bits)).astype(np.int64)
