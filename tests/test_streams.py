@@ -13,7 +13,7 @@ from wirecount.session import configure_streams, work_path
 from wirecount.sources import sinks, tables
 from wirecount.streaming import jobs
 from wirecount.streaming.ingest import IngestSink
-from wirecount.streaming.sources import article_stream, landed_stream, lay_out_by_file
+from wirecount.streaming.sources import article_stream, landed_stream, lay_out_by_file, replay_in_order
 
 AGAINST_SQL = {
     "stream_source_counts": (stream_jobs.stream_source_counts, stream_sql.SOURCE_COUNTS_SQL),
@@ -93,6 +93,25 @@ def test_unpublished_table_reads_empty(spark):
     assert df.count() == 0 and df.columns == ["source", "count"]
 
 
+def test_replayed_files_commit_one_state_partition_each(spark):
+    configure_streams(spark)
+    root, seen = work_path(spark, "replay"), []
+    rows = [(f"feed-{n}.jsonl", "a", "t", "", datetime(2026, 3, 1, n)) for n in (3, 1, 2)]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def start(stream, available_now):
+        writer = jobs.running_source_counts(stream.withColumn("source", F.col("file_name"))).writeStream.outputMode("update")
+        writer = writer.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(
+            lambda batch, _: seen.append([r.source for r in batch.collect()])
+        )
+        return jobs._start(writer, available_now)
+
+    replay_in_order(spark.createDataFrame(rows, tables.ARCHIVE_SCHEMA), root, start)
+    assert seen == [["feed-1.jsonl"], ["feed-2.jsonl"], ["feed-3.jsonl"]]
+    assert [x for x in os.listdir(f"{root}/checkpoint/state/0") if x.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_no_closed_window_gives_no_rows(spark):
     configure_streams(spark)
     root = work_path(spark, "open")
