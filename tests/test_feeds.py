@@ -135,3 +135,11 @@ def test_stored_documents_are_judged_as_by_an_xml_parser(spark, data_root, folde
     payloads = spark.read.parquet(f"{data_root}/{folder}/payloads.parquet").where("body is not null")
     for r in payloads.select("body", is_malformed(F.col("body")).alias("malformed")).collect():
         assert r.malformed != well_formed(r.body), r.body[:300]
+
+
+def test_fetches_are_dealt_to_many_tasks_however_few_parts_hold_them(spark):
+    """One part with more fetches than a task should parse, as a large file without inner cuts."""
+    rows = [(n, 1, "a", NOON, "<rss/>", None) for n in range(4000)]
+    fetches = spark.createDataFrame(rows, tables.PAYLOADS_SCHEMA).coalesce(1).union(spark.createDataFrame([], tables.PAYLOADS_SCHEMA))
+    parts = tables.spread(fetches).rdd.glom().map(len).collect()
+    assert sum(parts) == 4000 and max(parts) < 4000 / 8

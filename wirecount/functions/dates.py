@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import strip_ws
+from .text import once, strip_ws
 
 # RFC 822 zone names and their fixed offsets from UTC.
 RFC822_ZONES = {
@@ -66,41 +66,36 @@ def _instant(y, mo, d, h, mi, s, frac, offset) -> Column:
     return F.try_to_timestamp(text, F.lit(_PARSE_FORMAT))
 
 
-def parse_rfc822(text: Column) -> Column:
-    """UTC instant of an RFC 822 date text, or null."""
-    t = strip_ws(text)
+def _groups(text: Column, pattern: str, count: int) -> Column:
+    """What the groups of ``pattern`` matched in ``text``, '' for those left out; null if it does not match.
 
-    def g(i):
-        return F.regexp_extract(t, _RFC822, i)
+    No group may hold a comma.
+    """
+    listed = F.regexp_replace(text, pattern, ",".join(f"${i}" for i in range(1, count + 1)))
+    return F.when(text.rlike(pattern), F.split(listed, ","))
 
-    year = g(3)
-    year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
-    zone = g(7)
+
+def _rfc822_instant(found: Column) -> Column:
+    day, month, year, hour, minute, second, zone = [found[i] for i in range(7)]
     offset = F.when(
         zone.rlike(r"^[+-]\d{4}$"),
         F.concat(zone.substr(1, 3), F.lit(":"), zone.substr(4, 2)),
     ).otherwise(F.element_at(_zone_map(), F.upper(zone)))
-    month = F.element_at(_month_map(), F.lower(g(2)))
-    seconds = F.when(g(6) == "", F.lit("00")).otherwise(g(6))
-    parsed = _instant(
-        year, month, F.lpad(g(1), 2, "0"), F.lpad(g(4), 2, "0"), g(5), seconds,
+    return _instant(
+        F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year),
+        F.element_at(_month_map(), F.lower(month)),
+        F.lpad(day, 2, "0"), F.lpad(hour, 2, "0"), minute, F.when(second == "", F.lit("00")).otherwise(second),
         F.lit("000000"), offset,
     )
-    return F.when(t.rlike(_RFC822) & offset.isNotNull() & month.isNotNull(), parsed)
-
 
-def parse_iso8601(text: Column, zone_required: bool = True) -> Column:
-    """UTC instant of an ISO-8601 date-time text, or null.
 
-    With ``zone_required`` false a text without zone is read as UTC.
-    Fractions beyond microseconds are truncated.
-    """
-    t = strip_ws(text)
+def parse_rfc822(text: Column) -> Column:
+    """UTC instant of an RFC 822 date text, or null."""
+    return once(strip_ws(text), lambda t: once(_groups(t, _RFC822, 7), _rfc822_instant))
 
-    def g(i):
-        return F.regexp_extract(t, _ISO, i)
 
-    zone = g(8)
+def _iso_instant(found: Column, zone_required: bool) -> Column:
+    year, month, day, hour, minute, second, fraction, zone = [found[i] for i in range(8)]
     digits = F.regexp_replace(zone, r"[^0-9]", "")
     offset = (
         F.when((zone == "") | (F.upper(zone) == "Z"), F.lit("+00:00"))
@@ -111,13 +106,18 @@ def parse_iso8601(text: Column, zone_required: bool = True) -> Column:
             )
         )
     )
-    seconds = F.when(g(6) == "", F.lit("00")).otherwise(g(6))
-    frac = F.rpad(g(7), 6, "0").substr(1, 6)
-    parsed = _instant(g(1), g(2), g(3), g(4), g(5), seconds, frac, offset)
-    matches = t.rlike(_ISO)
-    if zone_required:
-        matches = matches & (zone != "")
-    return F.when(matches, parsed)
+    seconds = F.when(second == "", F.lit("00")).otherwise(second)
+    parsed = _instant(year, month, day, hour, minute, seconds, F.rpad(fraction, 6, "0").substr(1, 6), offset)
+    return F.when(zone != "", parsed) if zone_required else parsed
+
+
+def parse_iso8601(text: Column, zone_required: bool = True) -> Column:
+    """UTC instant of an ISO-8601 date-time text, or null.
+
+    With ``zone_required`` false a text without zone is read as UTC.
+    Fractions beyond microseconds are truncated.
+    """
+    return once(strip_ws(text), lambda t: once(_groups(t, _ISO, 8), lambda found: _iso_instant(found, zone_required)))
 
 
 def parse_feed_date(text: Column) -> Column:
