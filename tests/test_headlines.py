@@ -193,3 +193,12 @@ def test_archived_files_are_skipped(spark, folder):
     archive.start(articles.limit(5).withColumn("file_name", F.lit(name)))
     skipped = archive.load(lines).where("status = 'skipped'").collect()
     assert [r.file_name for r in skipped] == [name] and skipped[0].added == skipped[0].quarantined == 0 and skipped[0].first_ts is None
+
+
+def test_words_of_a_headline_travel_with_its_number(spark):
+    """Headlines are put together again from a number and their words, so long ones take no more than their length."""
+    rows = [("f", "a", title, "", None) for title in ("Big Storm at sea", "big storm AT sea!", "Storm at " * 200)]
+    articles = spark.createDataFrame(rows, "file_name string, source string, title string, url string, ts timestamp")
+    marked = headlines._marked_headlines(articles, spark.createDataFrame([("storm",)], "word string")).collect()
+    assert len({r.id for r in marked}) == 2
+    assert sorted(r.words for r in marked) == [["big", "storm", "at", "sea"], ["storm", "at"] * 200]
