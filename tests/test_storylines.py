@@ -1,7 +1,9 @@
 """Storylines against a comparison of all pairs of rows in plain Python."""
 
+import random
 import re
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 
@@ -66,3 +68,39 @@ def test_chains_gaps_and_repeats(spark):
     found = sorted(map(tuple, storylines(articles, stopwords, stored).collect()))
     assert found == expected(articles.collect(), {"here"}) and len(found) == 3
     assert storylines(articles.limit(0), stopwords, stored).count() == 0
+
+
+def test_headlines_of_all_lengths(spark):
+    """Made-up headlines of 5 to 40 words over few days, each a changed copy of an earlier one."""
+    draw = random.Random(3)
+    vocabulary = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(400)]
+    drawn = []
+    for _ in range(700):
+        words = draw.sample(vocabulary, draw.choice([5, 6, 7, 8, 9, 10, 11, 12, 14, 20, 24, 25, 30, 40]))
+        if drawn and draw.random() < 0.7:
+            words = [w for w in draw.choice(drawn) if draw.random() < 0.85] + draw.sample(vocabulary, draw.choice([0, 0, 1, 2, 5]))
+        drawn.append(words)
+    rows = [(draw.choice("abc"), " ".join(words), datetime(2026, 3, 1) + timedelta(minutes=draw.randrange(20_000))) for words in drawn]
+    articles = spark.createDataFrame([("f", s, t, "", ts) for s, t, ts in rows], tables.ARCHIVE_SCHEMA)
+    stored = lambda df, name: sinks.stored(df, work_path(spark, name))
+    found = storylines(articles, spark.createDataFrame([], "word string"), stored)
+    want = expected(articles.collect(), set())
+    assert sorted(map(tuple, found.collect())) == want and len(want) > 20
+
+
+def test_links_grow_with_headlines_not_with_pairs(spark):
+    """400 made-up headlines that all share four of their five words."""
+    at = datetime(2026, 3, 1)
+    letters = "abcdefghijklmnopqrst"
+    rows = [("f", x, f"alpha bravo charlie delta word{x}{y}", "", at + timedelta(minutes=3 * k)) for k, (x, y) in enumerate(product(letters, letters))]
+    links = []
+
+    def stored(df, name):
+        table = sinks.stored(df, work_path(spark, name))
+        if name == "alike":
+            links.append(table.count())
+        return table
+
+    found = storylines(spark.createDataFrame(rows, tables.ARCHIVE_SCHEMA), spark.createDataFrame([], "word string"), stored).collect()
+    assert [(r.n_sources, r.headlines, r.sightings) for r in found] == [(20, 400, 400)]
+    assert links[0] <= 2 * 400
