@@ -143,3 +143,8 @@ def test_fetches_are_dealt_to_many_tasks_however_few_parts_hold_them(spark):
     fetches = spark.createDataFrame(rows, tables.PAYLOADS_SCHEMA).coalesce(1).union(spark.createDataFrame([], tables.PAYLOADS_SCHEMA))
     parts = tables.spread(fetches).rdd.glom().map(len).collect()
     assert sum(parts) == 4000 and max(parts) < 4000 / 8
+
+
+def test_missed_headlines_parse_each_document_once(spark, data_root, capsys):
+    feed_history.missed_headlines(tables.payloads(spark, f"{data_root}/sf0.001")).explain()
+    assert capsys.readouterr().out.count("Generate posexplode") == 1

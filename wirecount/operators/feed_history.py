@@ -52,27 +52,28 @@ def missed_headlines(payloads: DataFrame, limit: int = PER_FEED_LIMIT) -> DataFr
     """Per feed: documents, distinct headlines, those never among the first ``limit``, and gaps between polls.
 
     A gap is a document that shares no headline with the feed's document before it:
-    others may have come and gone unseen. Two documents in a row share a headline
-    if its own last listing was in the earlier one.
+    others may have come and gone unseen. Of the earlier documents that list any of its
+    headlines, the latest tells: two documents in a row share one if it is the one before.
+    All of it is derived in one pass, so each document is parsed once.
     """
     listed = headlines(payloads).groupBy("source", "title", "url", "payload_id", "fetched_at").agg(F.min("pos").alias("pos"))
-    order = ["fetched_at", "payload_id"]
-    documents = listed.select("source", *order).distinct()
-    before = F.lag("payload_id").over(Window.partitionBy("source").orderBy(*order))
-    documents = documents.select("payload_id", before.alias("before"))
-    seen_before = F.lag("payload_id").over(Window.partitionBy("source", "title", "url").orderBy(*order))
-    shared = (
-        listed.withColumn("seen_before", seen_before).join(documents, "payload_id")
-        .groupBy("source", "payload_id", "before")
-        .agg(F.coalesce(F.max(F.col("seen_before") == F.col("before")), F.lit(False)).alias("shares"))
+    headline = Window.partitionBy("source", "title", "url")
+    document = F.struct("fetched_at", "payload_id")
+    seen = listed.select(
+        "source", document.alias("document"), F.min("pos").over(headline).alias("pos"),
+        F.lag(document).over(headline.orderBy("fetched_at", "payload_id")).alias("seen_before"),
     )
-    per_source = shared.groupBy("source").agg(
-        F.count(F.lit(1)).alias("documents"), F.count_if(F.col("before").isNotNull() & ~F.col("shares")).alias("gaps")
+    new = F.col("seen_before").isNull()
+    documents = seen.groupBy("source", "document").agg(
+        F.max("seen_before").alias("seen_before"), F.count_if(new).alias("headlines"), F.count_if(new & (F.col("pos") > limit)).alias("cut")
     )
-    distinct = listed.groupBy("source", "title", "url").agg(F.min("pos").alias("pos")).groupBy("source").agg(
-        F.count(F.lit(1)).alias("headlines"), F.count_if(F.col("pos") > limit).alias("cut")
+    documents = documents.withColumn("before", F.lag("document").over(Window.partitionBy("source").orderBy("document")))
+    shares = F.coalesce(F.col("seen_before") == F.col("before"), F.lit(False))
+    per_source = documents.groupBy("source").agg(
+        F.count("document.payload_id").alias("documents"), F.sum("headlines").alias("headlines"), F.sum("cut").alias("cut"),
+        F.count_if(F.col("document.payload_id").isNotNull() & F.col("before.payload_id").isNotNull() & ~shares).alias("gaps"),
     )
-    found = payloads.select("source").distinct().join(per_source, "source", "left").join(distinct, "source", "left")
+    found = payloads.select("source").distinct().join(per_source, "source", "left")
     return found.select("source", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("documents", "headlines", "cut", "gaps")])
 
 
