@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from compare import diff, duck, duck_rows, spark_rows
@@ -200,3 +200,15 @@ def test_landed_files_hold_the_stored_lines(spark, folder):
     assert spark_rows(sinks.read_landed_files(spark, out)) == spark_rows(lines.select("file_name", "line_no", "line"))
     scanned, decoded = stream_jobs.stream_landed_scan(spark, folder), {r.line for r in lines.collect() if r.line.strip()}
     assert scanned.count() >= len(decoded) > 100
+
+
+def test_fetches_of_many_days_are_stored_in_few_files(spark, tmp_path):
+    """Made-up fetches of 20 days: a task holds those of neighbouring times, not some of every day."""
+    at = datetime(2026, 3, 1)
+    body = "<rss><channel><item><title>Rain</title></item></channel></rss>"
+    rows = [(k, k // 20, "a", at + timedelta(hours=k), body, None) for k in range(480)]
+    sink = IngestSink(str(tmp_path))
+    sink.write_batch(spark.createDataFrame(rows, tables.PAYLOADS_SCHEMA), 0)
+    tasks = 16 * spark.sparkContext.defaultParallelism
+    assert sink.articles(spark).count() == 480
+    assert len(list(tmp_path.glob("fetches/*/*/*.parquet"))) <= tasks + 20

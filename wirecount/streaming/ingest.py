@@ -35,7 +35,7 @@ class IngestSink:
 
     def write_batch(self, payloads: DataFrame, batch_id: int) -> None:
         spark = payloads.sparkSession
-        parsed = parse_fetches(spread(payloads))
+        parsed = parse_fetches(spread(payloads, by_time=True))
         tagged = parsed.select("*", utc_day(F.col("fetched_at")).alias("day"), F.lit(batch_id).cast("bigint").alias("batch_id"))
         sinks.write_table(tagged, self.fetches, ["day", "batch_id"])
         stored = self._stored(spark)
