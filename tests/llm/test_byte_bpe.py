@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -54,6 +55,18 @@ def test_ids_do_not_depend_on_forgotten_states(monkeypatch):
     assert codec.encode(text) == packed(expected.encode_ordinary(text))
 
 
+def test_new_words_take_little_memory():
+    """Names, typing errors and codes: words that come once must not leave much behind."""
+    draw, codec = random.Random(5), byte_bpe.Codec(dict(byte_bpe.codec(ranks_path())._ranks))
+    codec.encode("made ready by the first text")
+    tracemalloc.start()
+    for _ in range(20_000):
+        codec.encode("".join(draw.choices("abcdefghiklmnoprstuvwz", k=12)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 40 << 20
+
+
 def test_characters_cut_between_chunks_are_put_together():
     codec = byte_bpe.codec(ranks_path())
     ids = np.frombuffer(codec.encode("é中😀 ñ"), "<u4")

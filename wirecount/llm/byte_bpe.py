@@ -1,13 +1,12 @@
 """Byte-level BPE ids of texts, and texts of ids, from a file of token ranks.
 
-The merges are compiled into a finite-state transducer that reads a text byte by
-byte and writes token ids. Two tokens can stand side by side only if merging
-their joint bytes gives back just these two, and a row of tokens is what BPE makes
-of a text exactly if that holds for every pair of neighbours. So the transducer
-follows all tokens that may be under way at once, each with the ids before it, and
-writes an id as soon as all of them agree on it; that takes no more bytes than a few
-tokens have. Its states are made when a text first reaches them and are dropped
-together when there are too many, so memory is bounded.
+The merges are a finite-state transducer whose states are tokens: it reads the bytes of
+the next token and writes its id. Two tokens can stand side by side only if merging
+their joint bytes gives back just these two, and a row of tokens is what BPE makes of
+a text exactly if that holds for every pair of neighbours. There is one such row, and one
+way to each place on it, so the transducer tries the longest next token first and goes
+back where none can follow, never to the same place twice. Its steps are worked out when a
+text first needs them and dropped together when there are too many, so memory is bounded.
 
 Texts are first cut by a split pattern, and no token crosses a cut; the ids of pieces
 that come again are remembered, in bounded memory. Special tokens
@@ -22,6 +21,7 @@ import base64
 import codecs
 import functools
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,16 +32,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .tables import read
-from .tokenizing import Memory
+from .tokenizing import Memory, little_endian
 
 # How texts are cut before merging: contractions, letters, digits, other signs and white space apart.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# States kept per worker, about 1 KB each.
-MAX_STATES = 120_000
+# Steps from one token to the next that are remembered per worker, about 100 bytes each.
+MAX_STATES = 200_000
 
-# Bytes of pieces and their ids remembered per worker, besides the states.
-REMEMBERED_BYTES = 20 << 20
+# Bytes of pieces and their ids remembered per worker, besides these steps.
+REMEMBERED_BYTES = 60 << 20
 
 # Ids decoded at a time.
 CHUNK_IDS = 1 << 16
@@ -50,26 +50,15 @@ _NEVER = 1 << 32
 
 
 class Merges:
-    """Token ranks, which are the ids too: the neighbours of lowest joint rank merge first.
-
-    Tokens are also kept as a tree of bytes: ``child`` leads from a node and a byte
-    (node * 256 + byte) to the next node, ``token_at`` names the token a node spells, or -1.
-    """
+    """Token ranks, which are the ids too: the neighbours of lowest joint rank merge first."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks, self.token = ranks, {rank: token for token, rank in ranks.items()}
-        self.child: dict[int, int] = {}
-        self.token_at = [-1]
-        for token, rank in ranks.items():
-            node = 0
-            for byte in token:
-                node = self.child.setdefault(node << 8 | byte, len(self.token_at))
-                if node == len(self.token_at):
-                    self.token_at.append(-1)
-            self.token_at[node] = rank
-        self.inner = {key >> 8 for key in self.child}  # nodes that a longer token passes through
+        self.reach: dict[bytes, int] = {}  # the length of the longest token that begins with these four bytes
+        for token in ranks:
+            if len(token) > self.reach.get(token[:4], 3):
+                self.reach[token[:4]] = len(token)
         self.edges = functools.lru_cache(1 << 13)(self._edges)
-        self.side_by_side = functools.lru_cache(1 << 16)(self._side_by_side)
 
     def _edges(self, rank: int) -> tuple[list, list]:
         """How a token grows: its first and its last part, each with the rank of the next merge, after every merge."""
@@ -85,7 +74,7 @@ class Merges:
             k = joint.index(lowest)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
-    def _side_by_side(self, left: int, right: int) -> bool:
+    def side_by_side(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives just these two: nothing merges across their border first."""
         lefts, rights = iter(self.edges(left)[1]), iter(self.edges(right)[0])
         next_left, end = next(lefts)
@@ -102,21 +91,17 @@ class Merges:
                 next_right, begin = next(rights)
 
 
-class State(dict):
-    """What has been read so far, as far as it matters: the next state and the ids to write, by the next byte.
-
-    ``ways`` has three values for each place where the token under way may have
-    begun: its node, the token before it (-1 at the start) and the ids not yet
-    written. The last place is here, after a whole token; ``rest`` are its ids.
-    """
+class Steps(dict):
+    """Whether a token may follow another, by both (first << 32 | second); any token may begin a text (first: -1)."""
 
-    __slots__ = ("ways", "rest", "_made_by")
-
-    def __init__(self, ways: tuple, made_by: Transducer) -> None:
-        self.ways, self.rest, self._made_by = ways, ways[-1], made_by
+    def __init__(self, merges: Merges) -> None:
+        super().__init__()
+        self._merges = merges
 
-    def __missing__(self, byte: int) -> tuple[State, bytes]:
-        found = self[byte] = self._made_by.follow(self.ways, byte)
+    def __missing__(self, step: int) -> bool:
+        if len(self) >= MAX_STATES:
+            self.clear()
+        found = self[step] = step < 0 or self._merges.side_by_side(step >> 32, step & 0xFFFFFFFF)
         return found
 
 
@@ -124,49 +109,27 @@ class Transducer:
     """Writes the token ids of byte strings; see the module's description."""
 
     def __init__(self, merges: Merges) -> None:
-        self.merges = merges
-        self.restart()
-
-    def restart(self) -> None:
-        """Forget all states."""
-        self._states: dict[tuple, State] = {}
-        self.start = self._state((0, -1, b""))
-
-    def _state(self, ways: tuple) -> State:
-        found = self._states.get(ways)
-        if found is None:
-            found = self._states[ways] = State(ways, self)
-        return found
-
-    def follow(self, ways: tuple, byte: int) -> tuple[State, bytes]:
-        merges, after, ended = self.merges, [], False
-        for k in range(0, len(ways), 3):
-            node = merges.child.get(ways[k] << 8 | byte)
-            if node is None:
-                continue
-            before, ids = ways[k + 1], ways[k + 2]
-            if node in merges.inner:
-                after += node, before, ids
-            token = merges.token_at[node]
-            # Exactly one token can end here, as BPE gives every text one row of tokens.
-            if not ended and token >= 0 and (before < 0 or merges.side_by_side(before, token)):
-                ended, last, written = True, token, ids + token.to_bytes(4, "little")
-        after += 0, last, written
-        unwritten = after[2::3]
-        agreed = len(os.path.commonprefix(unwritten)) // 4 * 4 if all(unwritten) else 0
-        if agreed:
-            after[2::3] = [ids[agreed:] for ids in unwritten]
-        return self._state(tuple(after)), written[:agreed]
+        self._merges, self._steps = merges, Steps(merges)
 
     def ids(self, piece: bytes) -> bytes:
-        if len(self._states) > MAX_STATES:
-            self.restart()
-        state, found = self.start, []
-        for byte in piece:
-            state, ids = state[byte]
-            if ids:
-                found.append(ids)
-        return b"".join([*found, state.rest])
+        rank_of, reach, steps = self._merges.ranks.get, self._merges.reach.get, self._steps
+        size, found, closed = len(piece), array("I"), set()  # closed: places from which no token leads on
+        begin, before, end = 0, -1, min(len(piece), reach(piece[:4], 3))
+        while begin < size:
+            while end > begin:
+                token = rank_of(piece[begin:end])
+                if token is not None and end not in closed and steps[before << 32 | token]:
+                    found.append(token)
+                    begin, before = end, token
+                    end = min(size, begin + reach(piece[begin:begin + 4], 3))
+                    break
+                end -= 1
+            else:
+                closed.add(begin)
+                end = begin - 1
+                begin -= len(self._merges.token[found.pop()])
+                before = found[-1] if found else -1
+        return little_endian(found)
 
 
 class Codec:
