@@ -112,6 +112,30 @@ def test_replayed_files_commit_one_state_partition_each(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+def test_replay_lists_only_what_is_new(spark):
+    configure_streams(spark)
+    root, listed = work_path(spark, "replay"), []
+    rows = [(f"feed-{n}.jsonl", "a", "t", "", datetime(2026, 3, 1, n)) for n in range(5)]
+
+    def start(stream, available_now):
+        writer = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(
+            lambda batch, _: listed.append((batch.count(), len([x for x in os.listdir(f"{root}/archive") if x.endswith(".parquet")])))
+        )
+        return jobs._start(writer, available_now)
+
+    replay_in_order(spark.createDataFrame(rows, tables.ARCHIVE_SCHEMA), root, start)
+    assert [count for count, _ in listed] == [1] * 5 and max(files for _, files in listed) <= 2
+
+
+def test_closed_windows_written_again_replace_every_day(spark, tmp_path):
+    sink = jobs.DurableClosedWindows(str(tmp_path / "table"))
+    schema = "window struct<start: timestamp, end: timestamp>, count long"
+    rows = [((datetime(2026, 3, day, 5), datetime(2026, 3, day, 6)), day) for day in (1, 2)]
+    sink.write_batch(spark.createDataFrame(rows, schema), 0)
+    sink.write_batch(spark.createDataFrame(rows[1:], schema), 0)
+    assert [tuple(r) for r in sink.read(spark).collect()] == [(datetime(2026, 3, 2).date(), datetime(2026, 3, 2, 5), 2)]
+
+
 def test_no_closed_window_gives_no_rows(spark):
     configure_streams(spark)
     root = work_path(spark, "open")
