@@ -236,3 +236,22 @@ def test_fetches_of_many_days_are_stored_in_few_files(spark, tmp_path):
     tasks = 16 * spark.sparkContext.defaultParallelism
     assert sink.articles(spark).count() == 480
     assert len(list(tmp_path.glob("fetches/*/*/*.parquet"))) <= tasks + 20
+
+
+def test_landed_files_are_read_once_for_all_panels(spark, folder, monkeypatch):
+    opened = []
+    monkeypatch.setattr(stream_jobs, "landed_stream", lambda *a: opened.append(a) or landed_stream(*a))
+    assert stream_jobs.poll_to_brief(spark, folder).count() > 0
+    assert len(opened) == 1
+
+
+def test_counts_of_a_trigger_written_again_count_once(spark, tmp_path):
+    words = spark.createDataFrame([("with",)], "word string")
+    counts = jobs.CountsInOnePass(str(tmp_path), words)
+    rows = [("f", "a", "Storm with storm", "", datetime(2026, 3, 1, 5)), ("f", None, None, "", None)]
+    batch = spark.createDataFrame(rows, tables.ARCHIVE_SCHEMA)
+    for number in (0, 0, 1):
+        counts.write_batch(batch, number)
+    found = {kind: [tuple(r) for r in counts.read(spark, kind).collect()] for kind in counts.KINDS}
+    assert sorted(found["source"], key=str) == [("a", 2), (None, 2)] and found["word"] == [("storm", 4)]
+    assert found["hour"] == [((datetime(2026, 3, 1, 5), datetime(2026, 3, 1, 6)), 2)]

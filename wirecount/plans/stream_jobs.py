@@ -96,8 +96,9 @@ def poll_to_brief(spark: SparkSession, folder: str) -> DataFrame:
     sink = IngestSink(root)
     fetches = payload_stream(spark, tables.table_path(folder, "payloads"))
     jobs.run_to_end([sink.start(fetches, f"{root}/checkpoints/ingest", available_now=True)])
-    names = _run_fanout(spark, lambda: landed_stream(spark, sink.landing), folder, f"{root}/checkpoints")
-    return panels(*[spark.table(names[kind]) for kind in ("source", "hour", "word")])
+    counts = jobs.CountsInOnePass(f"{root}/counts", tables.stopwords(spark, folder))
+    jobs.run_to_end([counts.start(landed_stream(spark, sink.landing), f"{root}/checkpoints/counts", available_now=True)])
+    return panels(*[counts.read(spark, kind) for kind in ("source", "hour", "word")])
 
 
 def live_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..functions.timeparts import utc_day
 from ..operators import keywords as kw
 from ..operators import volume
-from .results import ResultTable, newest
+from .results import ResultTable, newest, totals
 
 WATERMARK_DELAY = "3 hours"
 WINDOW_WIDTH = "1 hour"
@@ -251,6 +251,49 @@ def start_fanout(
     return started | {"word": publish_table(words, names["word"], f"{checkpoint_root}/word", ["word"], available_now)}
 
 
+class CountsInOnePass:
+    """The same three counts in a stored table, from one query that reads its stream once.
+
+    For streams that are costly to read, such as folders of many small files. A trigger
+    adds its own counts, so nothing is kept between triggers but the table.
+    """
+
+    KINDS = {"source": "source", "hour": "window", "word": "word"}
+
+    def __init__(self, path: str, stopwords: DataFrame) -> None:
+        self._stopwords = stopwords
+        schema = StructType.fromDDL(
+            "kind string, source string, window struct<start: timestamp, end: timestamp>, word string, count long"
+        )
+        self._table = ResultTable(path, schema, totals(["kind", "source", "window", "word"], "count"))
+
+    def write_batch(self, articles: DataFrame, batch_id: int) -> None:
+        articles = articles.select("source", "title", "ts").persist()
+        try:
+            sources, hours = volume.source_counts(articles), volume.hourly_volume(articles, WINDOW_WIDTH)
+            counts = {"source": sources, "hour": hours, "word": kw.word_counts(articles, self._stopwords)}
+            rows = [
+                found.select(
+                    F.lit(kind).alias("kind"),
+                    *[(F.col(key) if kind == of else F.lit(None)).cast(self._table.schema[key].dataType).alias(key)
+                      for of, key in self.KINDS.items()],
+                    "count",
+                )
+                for kind, found in counts.items()
+            ]
+            self._table.add(rows[0].union(rows[1]).union(rows[2]), batch_id)
+        finally:
+            articles.unpersist()
+
+    def start(self, articles: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+        writer = articles.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.write_batch)
+        return _start(writer, available_now)
+
+    def read(self, spark: SparkSession, kind: str) -> DataFrame:
+        """Counts by ``source``, by ``window`` (kind ``hour``) or by ``word``."""
+        return self._table.read(spark).where(F.col("kind") == kind).select(self.KINDS[kind], "count")
+
+
 def fanout_result(spark: SparkSession, names: dict[str, str]) -> DataFrame:
     """The three published tables as one (kind, name, hour, count) table."""
     src = spark.table(names["source"]).select(
